@@ -28,7 +28,7 @@ CENTS_DIVISOR = Decimal("100.0")
 
 # A well-formed cleaned text: optional sign, at most 16 integer digits and an
 # optional fraction, with blanks allowed around it.
-WELL_FORMED_PATTERN = r"^\s*[+-]?[0-9]{1,16}(\.[0-9]+)?\s*$"
+WELL_FORMED_PATTERN = r"^\s*[+-]?[0-9]{1,16}(\.[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -82,12 +82,12 @@ def parse_amount(
 # Written formats of a pay text, tested in this order after trimming blanks and
 # one leading '-'; the first match names the format.
 AMOUNT_FORMATS = [
-    ("inteiro", r"^[0-9]+$"),
-    ("ponto_2", r"^[0-9]+\.[0-9]{2}$"),
-    ("ponto_1", r"^[0-9]+\.[0-9]$"),
-    ("virgula_2", r"^[0-9]+,[0-9]{2}$"),
-    ("milhar_virgula", r"^[0-9]{1,3}(\.[0-9]{3})+,[0-9]{2}$"),
-    ("milhar_ponto", r"^[0-9]{1,3}(,[0-9]{3})+\.[0-9]{2}$"),
+    ("inteiro", r"^[0-9]+\z"),
+    ("ponto_2", r"^[0-9]+\.[0-9]{2}\z"),
+    ("ponto_1", r"^[0-9]+\.[0-9]\z"),
+    ("virgula_2", r"^[0-9]+,[0-9]{2}\z"),
+    ("milhar_virgula", r"^[0-9]{1,3}(\.[0-9]{3})+,[0-9]{2}\z"),
+    ("milhar_ponto", r"^[0-9]{1,3}(,[0-9]{3})+\.[0-9]{2}\z"),
 ]
 
 
