@@ -119,7 +119,10 @@ class Lake:
         return self.spark.catalog.tableExists(self.table(layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.table(layer, name))
+        """The table's current contents (the cached file listing is refreshed first)."""
+        table = self.table(layer, name)
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
 
     def create(
         self,
@@ -157,7 +160,17 @@ class Lake:
         table = self.create(layer, name, df.schema, comment=comment, partition_by=partition_by)
         target = self.spark.table(table).columns
         writer = df.select(*target).write
-        if only_partitions_present:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(table, overwrite=True)
+        if not only_partitions_present:
+            writer.insertInto(table, overwrite=True)
+            return table
+        # insertInto reads the overwrite mode from the DataFrame's session (a clone
+        # inside streaming micro-batches), not from writer options.
+        conf = df.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(key)
+        conf.set(key, "dynamic")
+        try:
+            writer.insertInto(table, overwrite=True)
+        finally:
+            conf.set(key, previous)
         return table
