@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -80,3 +82,11 @@ def assert_same_rows(df, root: str, sql: str, *, ordered: bool = False) -> None:
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g == e, (g, e)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
