@@ -76,8 +76,7 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 def table_comment(spark: SparkSession, table: str) -> str | None:
     """The table comment recorded in the catalog."""
-    db, _, name = table.rpartition(".")
-    return spark.catalog.getTable(name, db or None).description
+    return spark.catalog.getTable(table).description
 
 
 class Lake:
