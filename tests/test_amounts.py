@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cohortlake.functions.amounts import amount_format, amount_is_malformed, parse_amount
-from conftest import plan_text
+from support import plan_text
 
 CASES = [
     ("164194", Decimal("1641.94")),

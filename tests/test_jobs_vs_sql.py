@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlake.plans import arrivals, employment, pipeline, published, quality, statistics, variants
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 
 ROW_LEVEL = [
     (published.parse_amounts, employment.PARSE_AMOUNTS_SQL),

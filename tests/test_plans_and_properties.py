@@ -12,7 +12,7 @@ from cohortlake.operators import quality as q
 from cohortlake.plans import employment as emp
 from cohortlake.plans import published
 from cohortlake.sources.tables import Lake
-from conftest import data_dir, plan_text
+from support import data_dir, plan_text
 
 
 def test_kpi_plan_pushes_year_filter_and_prunes_columns(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators import stats
 from cohortlake.plans import statistics
-from conftest import data_dir
+from support import data_dir
 
 
 def _rows(seed: int = 7, n: int = 4000):
