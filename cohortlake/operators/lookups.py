@@ -24,15 +24,24 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (one cheap count job over a small table).
 
-    The count is one cheap job over a small table; a table above the bound is
-    returned unhinted, so the planner falls back to a shuffle join.
+    A filter or projection of ``df`` is bounded by the same count, so one check
+    can serve several joins against parts of one dictionary.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, checked: bool | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
+
+    ``checked`` passes the result of an earlier :func:`fits_broadcast` on ``df``
+    or on a table ``df`` is filtered from.  A side above the bound is returned
+    unhinted, so the planner falls back to a shuffle join.
+    """
+    small = fits_broadcast(df, max_rows) if checked is None else checked
+    return F.broadcast(df) if small else df
 
 
 def lookup(
@@ -83,18 +92,20 @@ def decode(
     key_col: str = "chave",
     label_col: str = "valor",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add the label of ``column``'s code from a long-format codebook.
 
     Only codebook rows whose ``scope_col`` equals ``column`` can match; the
     scope is applied to the codebook before the left join, which is the same
     as putting it in the join condition, so unmatched facts are kept.
-    ``code`` overrides the fact column holding the code (default ``column``).
+    ``code`` overrides the fact column holding the code (default ``column``);
+    ``broadcast`` passes an earlier size check of the codebook.
     """
     side = codebook_entries(
         codebook, column, scope_col=scope_col, key_col=key_col, label_col=label_col, output=output
     ).where(F.col("__lookup_key").isNotNull())
-    side = bounded_broadcast(side, max_broadcast_rows)
+    side = bounded_broadcast(side, max_broadcast_rows, checked=broadcast)
     fact_code = facts[code] if isinstance(code, str) else (code if code is not None else facts[column])
     return facts.join(side, fact_code == side["__lookup_key"], "left").drop("__lookup_key")
 
@@ -108,10 +119,9 @@ def decode_many(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     **names: str,
 ) -> DataFrame:
-    """Decode several coded columns, adding ``column + suffix`` for each."""
+    """Decode several coded columns, adding ``column + suffix`` for each (one size check in all)."""
+    small = fits_broadcast(codebook, max_broadcast_rows)
     out = facts
     for column in columns:
-        out = decode(
-            out, codebook, column=column, output=column + suffix, max_broadcast_rows=max_broadcast_rows, **names
-        )
+        out = decode(out, codebook, column=column, output=column + suffix, broadcast=small, **names)
     return out

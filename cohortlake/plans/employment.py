@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from cohortlake.functions.amounts import parse_amount
 from cohortlake.functions.cohort import code_cohort
 from cohortlake.operators.kpis import KpiNames, cohort_kpis
-from cohortlake.operators.lookups import decode, lookup
+from cohortlake.operators.lookups import decode, fits_broadcast, lookup
+from cohortlake.sources.files import read_table
 
 LINKS, OCCUPATIONS, CODEBOOK = "vinculos", "ocupacoes", "dicionario"
 
@@ -91,8 +92,16 @@ CELL_NAMES = KpiNames(
 
 
 def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three delivered tables stored as Parquet under ``root``."""
-    return tuple(spark.read.parquet(f"{root}/{name}.parquet") for name in (LINKS, OCCUPATIONS, CODEBOOK))
+    """The three delivered tables stored as Parquet under ``root``.
+
+    The links are spread over the cores when the files split into fewer tasks
+    than that; the dictionaries are small and broadcast.
+    """
+    return (
+        read_table(spark, root, LINKS, spread_out=True),
+        read_table(spark, root, OCCUPATIONS),
+        read_table(spark, root, CODEBOOK),
+    )
 
 
 def in_cohort(code: str = "deficiencia_codigo", code_value: str = COHORT_CODE) -> Column:
@@ -145,14 +154,17 @@ def enrich_links(
         *[c for c in extra if c not in LINK_COLUMNS],
         *[parse_amount(src).alias(dst) for dst, src in PAY_COLUMNS.items()],
     )
+    small_codebook = fits_broadcast(codebook)
     joined = lookup(
         parsed,
         occupations,
         on="cbo_2002",
         labels={"ocupacao_descricao": "descricao_atividade", "cbo_grande_area": "descricao_grande_area"},
     )
-    joined = decode(joined, codebook, column="tipo_deficiencia", output="deficiencia_descricao")
-    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao")
+    joined = decode(joined, codebook, column="tipo_deficiencia", output="deficiencia_descricao",
+                    broadcast=small_codebook)
+    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
+                    broadcast=small_codebook)
     return joined.select(
         "ano",
         "sigla_uf",
