@@ -9,7 +9,7 @@ same result in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.operators import quality as q
@@ -412,3 +412,30 @@ SELECT e.fonte, e.coluna, e.chave, e.valor, e.recebido_em, CAST(sum(u.n) AS BIGI
 FROM e JOIN u ON u.coluna = e.coluna AND u.codigo = e.chave AND u.recebido_em < e.recebido_em
 GROUP BY e.id, e.fonte, e.coluna, e.chave, e.valor, e.recebido_em
 """
+
+
+def canonical_state(col: str = "sigla_uf"):
+    """A state code in canonical form: blanks trimmed, upper case."""
+    return F.upper(F.trim(F.col(col)))
+
+
+def state_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    """State codes written in several ways (case, blanks), with rows per raw variant.
+
+    Every regional report groups by the raw code, so each variant splits its
+    state; this lists the splits and their sizes.
+    """
+    links, _, _ = emp.read_inputs(spark, root)
+    raw = links.where(F.col("sigla_uf").isNotNull()).groupBy("sigla_uf").agg(F.count(F.lit(1)).alias("linhas"))
+    forms = raw.select(canonical_state().alias("forma_normal"), F.col("sigla_uf").alias("variante"), "linhas")
+    per_form = Window.partitionBy("forma_normal")
+    return forms.withColumn("__n", F.count(F.lit(1)).over(per_form)).where(F.col("__n") >= 2).drop("__n")
+
+
+STATE_CODE_VARIANTS_SQL = """
+SELECT forma_normal, variante, linhas FROM (
+  SELECT upper(trim(sigla_uf)) AS forma_normal, sigla_uf AS variante, CAST(count(*) AS BIGINT) AS linhas,
+         count(*) OVER (PARTITION BY upper(trim(sigla_uf))) AS n
+  FROM vinculos WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf) x
+WHERE n >= 2
+"""

@@ -189,6 +189,17 @@ def state_summary_keep_empty(spark: SparkSession, root: str) -> DataFrame:
     return summary.withColumn("proporcao", ratio("total_tea", "total_geral"))
 
 
+def state_summary_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """The published state summary with state codes trimmed and upper-cased before grouping.
+
+    Compared with the published summary it shows how much the split state
+    codes ('sp', 'SP ') move each state's figures.
+    """
+    links, occupations, codebook = emp.read_inputs(spark, root)
+    links = links.withColumn("sigla_uf", F.upper(F.trim("sigla_uf")))
+    return state_summary_of(emp.kpi_cells(emp.enrich_links(links, occupations, codebook)))
+
+
 def weighted_national_headline(spark: SparkSession, root: str) -> DataFrame:
     """National 2024 figures over every enriched row, cohort mean pay weighted by rows."""
     cohort = emp.in_cohort()
@@ -446,3 +457,11 @@ FROM ({emp.COHORT_KPI_CELLS_SQL}) c
 """
 
 COHORT_MEMBERS_SQL = f"SELECT * FROM ({_E}) e WHERE {_Y} AND deficiencia_codigo = '4' AND indicador_portador_deficiencia = '1'"
+
+STATE_SUMMARY_NORMALISED_SQL = f"""
+SELECT sigla_uf, CAST(sum(total_vinculos_pcd_tea) AS BIGINT) AS total_tea,
+       CAST(sum(total_vinculos_geral) AS BIGINT) AS total_geral,
+       {emp.sql_decimal_mean('media_salarial_pcd_tea', 11, 32)} AS media_salarial_tea
+FROM ({emp.sql_kpis(_E.replace("l.sigla_uf,", "upper(trim(l.sigla_uf)) AS sigla_uf,"), emp.CELL_DIMENSIONS, where=_Y)}) c
+GROUP BY sigla_uf
+"""

@@ -71,6 +71,8 @@ AGGREGATES = [
     (statistics.distinct_occupations, statistics.DISTINCT_OCCUPATIONS_SQL),
     (arrivals.cohort_kpis_as_of, arrivals.COHORT_KPIS_AS_OF_SQL),
     (arrivals.kpi_restatement, arrivals.KPI_RESTATEMENT_SQL),
+    (variants.state_summary_normalised, variants.STATE_SUMMARY_NORMALISED_SQL),
+    (quality.state_code_variants, quality.STATE_CODE_VARIANTS_SQL),
 ]
 
 ORDERED = [
