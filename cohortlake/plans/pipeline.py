@@ -81,37 +81,71 @@ def publish_refresh(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("gold", CELLS_TABLE)
 
 
-def affected_years(
-    links: DataFrame, new_links: DataFrame, new_occupations: DataFrame, new_codebook: DataFrame
-) -> DataFrame:
-    """Years (exact text, NULL included) touched by new links or by new entries of codes links use."""
-    keys = new_occupations.select(F.lit("cbo_2002").alias("coluna"), F.col("cbo_2002").alias("chave")).unionByName(
-        new_codebook.where(F.col("nome_coluna").isin("tipo_deficiencia", "grau_instrucao_apos_2005")).select(
-            F.col("nome_coluna").alias("coluna"), "chave"
-        )
-    ).distinct()
-    used = links.unpivot(["ano"], ["cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"], "coluna", "chave")
-    relabelled = used.join(bounded_broadcast(keys), ["coluna", "chave"], "left_semi").select("ano")
+JOINED_CODES = ["cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"]
+CODE_YEARS = "code_years"
+
+
+def code_years(links: DataFrame) -> DataFrame:
+    """Distinct (column, code, year) of the codes links use in the three dictionary joins."""
+    used = links.unpivot(["ano"], JOINED_CODES, "coluna", "chave")
+    return used.where(F.col("chave").isNotNull()).select("coluna", "chave", "ano").distinct()
+
+
+def changed_keys(new_occupations: DataFrame, new_codebook: DataFrame) -> DataFrame:
+    """(column, code) keys that new dictionary entries can relabel."""
+    occ = new_occupations.select(F.lit("cbo_2002").alias("coluna"), F.col("cbo_2002").alias("chave"))
+    cb = new_codebook.where(F.col("nome_coluna").isin(*JOINED_CODES[1:])).select(
+        F.col("nome_coluna").alias("coluna"), "chave"
+    )
+    return occ.unionByName(cb).distinct()
+
+
+def affected_years(usage: DataFrame, new_links: DataFrame, new_occupations: DataFrame,
+                   new_codebook: DataFrame) -> DataFrame:
+    """Years (exact text, NULL included) touched by new links or by new entries of codes they use.
+
+    ``usage`` is the (column, code, year) table of all stored links, whose size
+    is bounded by codes times years, not by the links.
+    """
+    keys = changed_keys(new_occupations, new_codebook)
+    relabelled = usage.join(bounded_broadcast(keys), ["coluna", "chave"], "left_semi").select("ano")
     return new_links.select("ano").unionByName(relabelled).distinct()
 
 
+def _year_filter(years: list[str | None]):
+    known = [y for y in years if y is not None]
+    cond = F.col("ano").isin(*known) if known else F.lit(False)
+    return cond | F.col("ano").isNull() if None in years else cond
+
+
 def incremental_refresh(
     lake: Lake, new_links: DataFrame, new_occupations: DataFrame, new_codebook: DataFrame
 ) -> DataFrame:
     """Append new deliveries to the raw tables and bring the all-years KPI cells up to date.
 
-    Only the years whose links or labels can have changed are recomputed (in
-    full, from the stored raw tables); their partitions are replaced and every
-    other year's files are left untouched.  After each call the table equals a
-    full recompute of all years.
+    Raw links are stored partitioned by year, next to a small table of which
+    codes each year uses.  Only the years whose links or labels can have
+    changed are recomputed (in full, reading only their raw partitions); their
+    gold partitions are replaced and every other year's files are left
+    untouched.  After each call the table equals a full recompute of all years.
     """
+    spark = lake.spark
     for name, df in (("links", new_links), ("occupations", new_occupations), ("codebook", new_codebook)):
         columns, comment = RAW_TABLES[name]
-        table = lake.create("bronze", name, df.select(*columns).schema, comment=comment)
-        df.select(*columns).write.insertInto(table)
+        parts = ["ano"] if name == "links" else []
+        table = lake.create("bronze", name, df.select(*columns).schema, comment=comment, partition_by=parts)
+        df.select(*spark.table(table).columns).write.insertInto(table)
+    usage_comment = "Distinct (column, code, year) of the codes stored links use in dictionary joins."
+    new_usage = code_years(new_links)
+    if lake.exists("bronze", CODE_YEARS):
+        new_usage = lake.read("bronze", CODE_YEARS).unionByName(new_usage).distinct().checkpoint()
+    lake.publish(new_usage, "bronze", CODE_YEARS, comment=usage_comment)
+    usage = lake.read("bronze", CODE_YEARS)
+    # The affected years are a handful of year texts; bringing them to the driver
+    # lets the scan below prune partitions statically.
+    years = [r["ano"] for r in affected_years(usage, new_links, new_occupations, new_codebook).collect()]
     links, occupations, codebook = raw(lake)
-    years = affected_years(links, new_links, new_occupations, new_codebook).withColumnRenamed("ano", "__year")
-    touched = links.join(bounded_broadcast(years), links["ano"].eqNullSafe(years["__year"]), "left_semi")
+    touched = links.where(_year_filter(years))
     cells = emp.kpi_cells(emp.enrich_links(touched, occupations, codebook), period=None)
     lake.publish(cells, "gold", CELLS_BY_YEAR, comment=CELLS_COMMENT, partition_by=["ano"],
                  only_partitions_present=True)

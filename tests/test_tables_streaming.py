@@ -130,3 +130,19 @@ def test_incremental_refresh_equals_full_recompute(spark, lake):
     assert got == {("2023", "A"), ("2024", "B")}
     full = emp.kpi_cells(emp.enrich_links(links, occ.unionByName(new_occ), cb), period=None)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_ingest_replayed_batch_is_not_doubled(spark, lake, tmp_path):
+    folder = str(tmp_path / "links")
+    for i in range(3):
+        land(spark, [link("2024", "SP", str(i), "4", "1", "10", f"f{i}", i + 1)] * (i + 1), LINK_SCHEMA, folder,
+             "arquivo")
+    ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS, max_files_per_trigger=1)
+    assert lake.read("bronze", "links").count() == 6
+    commits = os.path.join(lake.progress("bronze", "links").replace("file:", ""), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the run died before recording the last batch
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS, max_files_per_trigger=1)
+    assert lake.read("bronze", "links").count() == 6
