@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,21 +33,38 @@ def builder(master: str | None = None, app_name: str = "cohortlake") -> SparkSes
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Stored tables, stream progress and lineage checkpoints all go below it.  A
-    machine-local folder would be lost with its executor, so there is no
-    fallback: the setting must exist.
+    Stored tables, stream progress and lineage checkpoints all go below it.  On
+    a cluster the setting must exist, since a machine-local folder would be
+    lost with its executor; only in local mode, where one machine runs every
+    executor, is a fresh temporary folder set when the setting is missing.
+    The folder is also made the checkpoint folder of ``DataFrame.checkpoint``.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context_folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        context_folder = None
+    folder = folder or context_folder
+    if not folder and _is_local(spark):
+        folder = tempfile.mkdtemp(prefix="cohortlake-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not context_folder:
         try:
-            folder = spark.sparkContext.getCheckpointDir()
+            spark.sparkContext.setCheckpointDir(folder)
         except Exception:
-            folder = None
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            pass
     return folder.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def new_run_folder(spark: SparkSession, job: str) -> tuple[str, str]:
     """A fresh folder below the shared folder and a matching name prefix, for one run of ``job``."""
     run = uuid.uuid4().hex[:10]
