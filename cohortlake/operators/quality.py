@@ -9,6 +9,7 @@ deliveries rather than by the fact rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,9 +174,9 @@ def check_amounts(rows: DataFrame, columns: Sequence[str], *, strict: bool = Tru
 def quarantine_reason(columns: Sequence[str], *, both: str = "ambos") -> Column:
     """Which pay column makes a row malformed: a column name, ``both`` or NULL (accepted)."""
     flags = [amount_is_malformed(c) for c in columns]
-    reason = F.when(flags[0] & flags[1], F.lit(both))
+    reason = F.when(reduce(lambda a, b: a & b, flags), F.lit(both)) if len(flags) > 1 else None
     for c, flag in zip(columns, flags):
-        reason = reason.when(flag, F.lit(c))
+        reason = F.when(flag, F.lit(c)) if reason is None else reason.when(flag, F.lit(c))
     return reason
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.amounts import parse_amount
 from cohortlake.functions.cohort import count_if, mean_if, ratio, ratio_or_zero
+from cohortlake.functions.text import normal_form
 from cohortlake.operators import reports
 from cohortlake.operators.kpis import KpiNames, cohort_kpis, cohort_kpis_at_levels
 from cohortlake.operators.lookups import decode
@@ -200,6 +201,20 @@ def state_summary_normalised(spark: SparkSession, root: str) -> DataFrame:
     return state_summary_of(emp.kpi_cells(emp.enrich_links(links, occupations, codebook)))
 
 
+def cohort_kpis_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """2024 KPI cells with labels and state codes in normal form, so look-alike variants merge.
+
+    Dictionary labels are put in normal form (NFC, blanks trimmed, lower case)
+    before the joins - the dictionaries are small, so the one Python helper
+    never touches the links - and state codes are trimmed and upper-cased.
+    """
+    links, occupations, codebook = emp.read_inputs(spark, root)
+    links = links.withColumn("sigla_uf", F.upper(F.trim("sigla_uf")))
+    occupations = occupations.withColumn("descricao_atividade", normal_form("descricao_atividade"))
+    codebook = codebook.withColumn("valor", normal_form("valor"))
+    return emp.kpi_cells(emp.enrich_links(links, occupations, codebook))
+
+
 def weighted_national_headline(spark: SparkSession, root: str) -> DataFrame:
     """National 2024 figures over every enriched row, cohort mean pay weighted by rows."""
     cohort = emp.in_cohort()
@@ -465,3 +480,10 @@ SELECT sigla_uf, CAST(sum(total_vinculos_pcd_tea) AS BIGINT) AS total_tea,
 FROM ({emp.sql_kpis(_E.replace("l.sigla_uf,", "upper(trim(l.sigla_uf)) AS sigla_uf,"), emp.CELL_DIMENSIONS, where=_Y)}) c
 GROUP BY sigla_uf
 """
+
+COHORT_KPIS_NORMALISED_SQL = emp.sql_kpis(
+    emp.ENRICHED_LINKS_SQL.replace("l.sigla_uf,", "upper(trim(l.sigla_uf)) AS sigla_uf,")
+    .replace("o.descricao_atividade AS", "lower(trim(nfc_normalize(o.descricao_atividade))) AS")
+    .replace("e.valor AS instrucao_descricao", "lower(trim(nfc_normalize(e.valor))) AS instrucao_descricao"),
+    emp.CELL_DIMENSIONS, where=_Y,
+)

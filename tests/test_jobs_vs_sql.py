@@ -73,6 +73,7 @@ AGGREGATES = [
     (arrivals.kpi_restatement, arrivals.KPI_RESTATEMENT_SQL),
     (variants.state_summary_normalised, variants.STATE_SUMMARY_NORMALISED_SQL),
     (quality.state_code_variants, quality.STATE_CODE_VARIANTS_SQL),
+    (variants.cohort_kpis_normalised, variants.COHORT_KPIS_NORMALISED_SQL),
 ]
 
 ORDERED = [
