@@ -24,7 +24,7 @@ def inputs_as_of(spark: SparkSession, root: str, cutoff: str) -> tuple[DataFrame
 
 
 def cells_as_of(spark: SparkSession, root: str, cutoff: str) -> DataFrame:
-    return emp.kpi_cells(emp.enrich_links(*inputs_as_of(spark, root, cutoff)))
+    return emp.kpi_cells_from_links(*inputs_as_of(spark, root, cutoff))
 
 
 def cohort_kpis_as_of(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -64,7 +64,7 @@ def restatement(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFra
 
 def kpi_restatement(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """2024 cells whose published values changed between a refresh at ``cutoff`` and now."""
-    now = emp.kpi_cells(emp.enrich_links(*emp.read_inputs(spark, root)))
+    now = emp.kpi_cells_from_links(*emp.read_inputs(spark, root))
     return restatement(cells_as_of(spark, root, cutoff), now, emp.CELL_DIMENSIONS)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.amounts import parse_amount
-from cohortlake.functions.cohort import code_cohort
+from cohortlake.functions.cohort import code_cohort, exact_mean, ratio
 from cohortlake.operators.kpis import KpiNames, cohort_kpis
 from cohortlake.operators.lookups import decode, fits_broadcast, lookup
 from cohortlake.sources.files import read_table
@@ -211,6 +211,57 @@ def kpi_cells(
     )
 
 
+# Link columns that decide a link's cell and its dictionary matches.
+CODE_KEYS = ["ano", "sigla_uf", "cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"]
+
+
+def kpi_cells_from_links(
+    links: DataFrame,
+    occupations: DataFrame,
+    codebook: DataFrame,
+    *,
+    period: str | None = PERIOD,
+    cohort_code: str = COHORT_CODE,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """The KPI cells of ``kpi_cells(enrich_links(links, occupations, codebook))``, computed cheaper.
+
+    Links are first reduced to one row per code combination (year, state,
+    occupation, disability and education codes, cohort or not) holding the row
+    count and the cohort's pay sum and count.  Only those rows meet the
+    dictionaries, so the fan-out multiplies a few pre-aggregated rows instead
+    of every link; sums over the fanned rows equal sums over fanned links, and
+    the cohort mean is finished exactly from (sum, count), equal to ``avg``.
+    """
+    rows = links if period is None else links.where(F.col("ano") == F.lit(period))
+    cohort = in_cohort("tipo_deficiencia", code_value=cohort_code)
+    pay = F.when(cohort, parse_amount("valor_remuneracao_media"))
+    per_code = rows.groupBy(*CODE_KEYS, cohort.alias("__c")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(pay).alias("__s"), F.count(pay).alias("__k")
+    )
+    small_codebook = fits_broadcast(codebook)
+    joined = lookup(per_code, occupations, on="cbo_2002", labels={"ocupacao_descricao": "descricao_atividade"})
+    joined = decode(joined, codebook, column="tipo_deficiencia", output="__d", broadcast=small_codebook)
+    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
+                    broadcast=small_codebook)
+    n = CELL_NAMES
+    cells = joined.groupBy(*CELL_DIMENSIONS).agg(
+        F.coalesce(F.sum(F.when(F.col("__c"), F.col("__n"))), F.lit(0)).cast("bigint").alias(n.cohort),
+        F.sum("__n").alias(n.total),
+        F.sum("__s").alias("__s"),
+        F.sum("__k").alias("__k"),
+    )
+    if not keep_empty:
+        cells = cells.where(F.col(n.cohort) > 0)
+    return cells.select(
+        *CELL_DIMENSIONS,
+        n.cohort,
+        n.total,
+        ratio(n.cohort, n.total).alias(n.share),
+        exact_mean("__s", "__k", scale_in=7, precision_out=28, scale_out=11).alias(n.mean),
+    )
+
+
 def order_cells(cells: DataFrame, dims: list[str] | None = None) -> DataFrame:
     """Cells by share, highest first, then by their dimensions (NULL last)."""
     dims = dims or CELL_DIMENSIONS

@@ -76,7 +76,7 @@ def publish_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake.fresh(spark, "publish")
     for _ in range(2):
-        cells = emp.kpi_cells(emp.enrich_links(*emp.read_inputs(spark, root)))
+        cells = emp.kpi_cells_from_links(*emp.read_inputs(spark, root))
         lake.publish(cells, "gold", CELLS_TABLE, comment=CELLS_COMMENT)
     return lake.read("gold", CELLS_TABLE)
 
@@ -146,7 +146,7 @@ def incremental_refresh(
     years = [r["ano"] for r in affected_years(usage, new_links, new_occupations, new_codebook).collect()]
     links, occupations, codebook = raw(lake)
     touched = links.where(_year_filter(years))
-    cells = emp.kpi_cells(emp.enrich_links(touched, occupations, codebook), period=None)
+    cells = emp.kpi_cells_from_links(touched, occupations, codebook, period=None)
     lake.publish(cells, "gold", CELLS_BY_YEAR, comment=CELLS_COMMENT, partition_by=["ano"],
                  only_partitions_present=True)
     return lake.read("gold", CELLS_BY_YEAR).select(*cells.columns)

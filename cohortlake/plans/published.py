@@ -27,7 +27,7 @@ N = emp.CELL_NAMES
 
 def cells_2024(spark: SparkSession, root: str) -> DataFrame:
     """The published 2024 KPI cells computed from the delivered tables (not stored)."""
-    return emp.kpi_cells(emp.enrich_links(*emp.read_inputs(spark, root)))
+    return emp.kpi_cells_from_links(*emp.read_inputs(spark, root))
 
 
 def state_summary_of(cells: DataFrame) -> DataFrame:

@@ -44,26 +44,27 @@ def _raw_cohort():
 
 def cohort_kpis_keep_empty(spark: SparkSession, root: str) -> DataFrame:
     """2024 cells including those without cohort links (share 0.0, mean NULL)."""
-    return emp.kpi_cells(_enriched(spark, root), keep_empty=True)
+    return emp.kpi_cells_from_links(*emp.read_inputs(spark, root), keep_empty=True)
 
 
 def cohort_kpis_all_years(spark: SparkSession, root: str) -> DataFrame:
     """Cells of every year present, stored partitioned by year; returns the stored cells."""
     lake = Lake.fresh(spark, "allyears")
-    cells = emp.kpi_cells(_enriched(spark, root), period=None)
+    cells = emp.kpi_cells_from_links(*emp.read_inputs(spark, root), period=None)
     lake.publish(cells, "gold", "kpi_cells_by_year", comment=CELLS_COMMENT, partition_by=["ano"])
     return lake.read("gold", "kpi_cells_by_year").select(*cells.columns)
 
 
 def cohort_kpis_other_code(spark: SparkSession, root: str, code: str = "1") -> DataFrame:
     """2024 cells for another disability code as the cohort (default '1', physical)."""
-    return emp.kpi_cells(_enriched(spark, root), cohort=emp.in_cohort(code_value=code))
+    return emp.kpi_cells_from_links(*emp.read_inputs(spark, root), cohort_code=code)
 
 
 def cohort_active_only(spark: SparkSession, root: str) -> DataFrame:
     """2024 cells over links active on 31 December only."""
-    enriched = _enriched(spark, root).where(F.col("vinculo_ativo_3112") == F.lit("1"))
-    return emp.kpi_cells(enriched)
+    links, occupations, codebook = emp.read_inputs(spark, root)
+    active = links.where(F.col("vinculo_ativo_3112") == F.lit("1"))
+    return emp.kpi_cells_from_links(active, occupations, codebook)
 
 
 def cohort_kpis_by_code(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +187,7 @@ def state_summary_full(spark: SparkSession, root: str) -> DataFrame:
 
 def state_summary_keep_empty(spark: SparkSession, root: str) -> DataFrame:
     """The published state summary over all 2024 cells, including cells without cohort links."""
-    summary = state_summary_of(emp.kpi_cells(_enriched(spark, root), keep_empty=True))
+    summary = state_summary_of(emp.kpi_cells_from_links(*emp.read_inputs(spark, root), keep_empty=True))
     return summary.withColumn("proporcao", ratio("total_tea", "total_geral"))
 
 
@@ -198,7 +199,7 @@ def state_summary_normalised(spark: SparkSession, root: str) -> DataFrame:
     """
     links, occupations, codebook = emp.read_inputs(spark, root)
     links = links.withColumn("sigla_uf", F.upper(F.trim("sigla_uf")))
-    return state_summary_of(emp.kpi_cells(emp.enrich_links(links, occupations, codebook)))
+    return state_summary_of(emp.kpi_cells_from_links(links, occupations, codebook))
 
 
 def cohort_kpis_normalised(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +213,7 @@ def cohort_kpis_normalised(spark: SparkSession, root: str) -> DataFrame:
     links = links.withColumn("sigla_uf", F.upper(F.trim("sigla_uf")))
     occupations = occupations.withColumn("descricao_atividade", normal_form("descricao_atividade"))
     codebook = codebook.withColumn("valor", normal_form("valor"))
-    return emp.kpi_cells(emp.enrich_links(links, occupations, codebook))
+    return emp.kpi_cells_from_links(links, occupations, codebook)
 
 
 def weighted_national_headline(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +265,7 @@ def cohort_share_trend(spark: SparkSession, root: str, years: tuple[str, ...] =
 
 def headline_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The published headline rules (dropped cells, mean of state means) per year present."""
-    cells = emp.kpi_cells(_enriched(spark, root), period=None)
+    cells = emp.kpi_cells_from_links(*emp.read_inputs(spark, root), period=None)
     states = reports.summarize(cells, ["ano", "sigla_uf"], cohort=N.cohort, total=N.total, mean=N.mean)
     years = states.groupBy("ano").agg(
         F.sum("total_tea").alias("total_tea"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cohortlake.functions.cohort import exact_mean
 from cohortlake.operators import quality as q
 from cohortlake.plans import employment as emp
 from cohortlake.plans import published
@@ -86,3 +88,27 @@ def test_label_variants_group_by_normal_form(spark):
     got = {(r.forma_normal, r.variante): r.linhas for r in q.label_variants([("s.t", df, "t")]).collect()}
     assert got == {("estatut\u00e1rio", composed): 2, ("estatut\u00e1rio", decomposed): 1,
                    ("estatut\u00e1rio", " ESTATUT\u00c1RIO "): 1}
+
+
+def test_exact_mean_equals_avg_including_ties(spark):
+    rnd = random.Random(9)
+    rows = []
+    for g in range(400):
+        size = rnd.choice([1, 2, 32, 64, 5])  # 32 and 64 rows put many means exactly half-way at the 12th place
+        scale = rnd.choice([10**3, 10**9, 10**15])
+        rows += [(g, Decimal(rnd.randint(-scale, scale)).scaleb(-7)) for _ in range(size)]
+    rows += [(1000, None), (1001, Decimal("0.0000001")), (1001, None)]
+    df = spark.createDataFrame(rows, "g int, v decimal(24,7)")
+    agg = df.groupBy("g").agg(F.avg("v").alias("a"), F.sum("v").alias("s"), F.count("v").alias("c"))
+    out = agg.select("a", exact_mean("s", "c", scale_in=7, precision_out=28, scale_out=11).alias("m"))
+    assert dict(out.dtypes)["m"] == "decimal(28,11)"
+    assert out.where(~F.col("a").eqNullSafe(F.col("m"))).count() == 0
+
+
+def test_pre_aggregated_cells_equal_cells_of_enriched_rows(spark):
+    inputs = emp.read_inputs(spark, data_dir("odd"))
+    for kwargs in ({}, {"keep_empty": True}, {"period": None}):
+        direct = emp.kpi_cells(emp.enrich_links(*inputs), **kwargs)
+        pre = emp.kpi_cells_from_links(*inputs, **kwargs)
+        assert direct.dtypes == pre.dtypes
+        assert direct.exceptAll(pre).count() == 0 and pre.exceptAll(direct).count() == 0
