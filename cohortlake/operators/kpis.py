@@ -77,16 +77,21 @@ def cohort_kpis_at_levels(
         mean_if(cohort, measure).alias(names.mean),
         F.grouping_id(*all_dims).alias("__gid"),
     )
-    level = None
-    for name, dims in levels:
-        mask = sum(1 << (len(all_dims) - 1 - i) for i, d in enumerate(all_dims) if d not in dims)
-        cond = F.col("__gid") == F.lit(mask)
-        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
     return grouped.select(
-        level.alias(level_col),
+        level_name(levels, all_dims).alias(level_col),
         *all_dims,
         F.col(names.cohort),
         F.col(names.total),
         ratio(names.cohort, names.total).alias(names.share),
         F.col(names.mean),
     )
+
+
+def level_name(levels: Sequence[tuple[str, Sequence[str]]], all_dims: Sequence[str], gid: str = "__gid") -> Column:
+    """The level name of a grouping-sets row from its ``grouping_id`` column ``gid``."""
+    level = None
+    for name, dims in levels:
+        mask = sum(1 << (len(all_dims) - 1 - i) for i, d in enumerate(all_dims) if d not in dims)
+        cond = F.col(gid) == F.lit(mask)
+        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
+    return level

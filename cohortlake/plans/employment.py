@@ -213,6 +213,107 @@ def kpi_cells(
 
 # Link columns that decide a link's cell and its dictionary matches.
 CODE_KEYS = ["ano", "sigla_uf", "cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"]
+# Occupation labels an enriched row can carry, by output name.
+OCCUPATION_LABELS = {"ocupacao_descricao": "descricao_atividade", "cbo_grande_area": "descricao_grande_area"}
+
+
+def code_level(
+    links: DataFrame,
+    *,
+    period: str | None = PERIOD,
+    cohort_code: str = COHORT_CODE,
+    extra_keys: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Links reduced to one row per code combination before any dictionary join.
+
+    Keys are the year, state, the three joined codes, ``extra_keys`` and the
+    cohort flag ``__c``; each row holds the link count ``__n`` and, for both
+    pay columns, the sum and count of the parsed pay (``__s_<col>``,
+    ``__k_<col>``).  A row is wholly in or out of the cohort, so cohort and
+    other-row measures can both be finished after the joins.
+    """
+    rows = links if period is None else links.where(F.col("ano") == F.lit(period))
+    keys = [F.col(k) for k in CODE_KEYS] + [c.alias(name) for name, c in (extra_keys or {}).items()]
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for out, src in PAY_COLUMNS.items():
+        pay = parse_amount(src)
+        aggs += [F.sum(pay).alias(f"__s_{out}"), F.count(pay).alias(f"__k_{out}")]
+    cohort = in_cohort("tipo_deficiencia", code_value=cohort_code)
+    return rows.groupBy(*keys, cohort.alias("__c")).agg(*aggs)
+
+
+def fan_out(
+    per_code: DataFrame,
+    occupations: DataFrame,
+    codebook: DataFrame,
+    *,
+    occupation_labels: list[str] = ("ocupacao_descricao",),
+    decode_extra: dict[str, str] | None = None,
+) -> DataFrame:
+    """Join code-level rows to the dictionaries exactly as :func:`enrich_links` joins links.
+
+    Occupation labels (by output name), the disability match (its label is not
+    kept, but its repeats multiply rows), the education label and any
+    ``decode_extra`` (code column → output label) are added.
+    """
+    small_codebook = fits_broadcast(codebook)
+    out = lookup(per_code, occupations, on="cbo_2002", labels={k: OCCUPATION_LABELS[k] for k in occupation_labels})
+    out = decode(out, codebook, column="tipo_deficiencia", output="__d", broadcast=small_codebook)
+    out = decode(out, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
+                 broadcast=small_codebook)
+    for column, output in (decode_extra or {}).items():
+        out = decode(out, codebook, column=column, output=output, broadcast=small_codebook)
+    return out.drop("__d")
+
+
+def cohort_rows(cohort: bool = True) -> Column:
+    return F.col("__c") if cohort else ~F.col("__c")
+
+
+def summed_count(cohort: bool | None = True) -> Column:
+    """Links of code-level rows: cohort (True), others (False) or all (None), 0 when none."""
+    n = F.col("__n") if cohort is None else F.when(cohort_rows(cohort), F.col("__n"))
+    return F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+
+
+def summed_mean(column: str = "salario_medio_bruto", cohort: bool = True) -> Column:
+    """Exact mean of a pay column over cohort (or other) links, equal to ``avg`` over enriched rows."""
+    total = F.sum(F.when(cohort_rows(cohort), F.col(f"__s_{column}")))
+    count = F.coalesce(F.sum(F.when(cohort_rows(cohort), F.col(f"__k_{column}"))), F.lit(0))
+    return exact_mean(total, count, scale_in=7, precision_out=28, scale_out=11)
+
+
+def kpis_from_links(
+    links: DataFrame,
+    occupations: DataFrame,
+    codebook: DataFrame,
+    dims: list[str],
+    *,
+    period: str | None = PERIOD,
+    cohort_code: str = COHORT_CODE,
+    keep_empty: bool = False,
+    names: KpiNames = CELL_NAMES,
+    extra_keys: dict[str, Column] | None = None,
+    occupation_labels: list[str] = ("ocupacao_descricao",),
+    decode_extra: dict[str, str] | None = None,
+) -> DataFrame:
+    """Cohort KPIs per ``dims`` over the enriched rows of ``links``, without building them.
+
+    Equal to ``cohort_kpis`` over ``enrich_links`` (fan-out included): links
+    are reduced to code level, only those rows meet the dictionaries, and the
+    cohort mean is finished exactly from (sum, count).
+    """
+    per_code = code_level(links, period=period, cohort_code=cohort_code, extra_keys=extra_keys)
+    joined = fan_out(per_code, occupations, codebook, occupation_labels=occupation_labels,
+                     decode_extra=decode_extra)
+    cells = joined.groupBy(*dims).agg(
+        summed_count(True).alias(names.cohort), summed_count(None).alias(names.total),
+        summed_mean().alias(names.mean),
+    )
+    if not keep_empty:
+        cells = cells.where(F.col(names.cohort) > 0)
+    return cells.select(*dims, names.cohort, names.total, ratio(names.cohort, names.total).alias(names.share),
+                        names.mean)
 
 
 def kpi_cells_from_links(
@@ -228,38 +329,13 @@ def kpi_cells_from_links(
 
     Links are first reduced to one row per code combination (year, state,
     occupation, disability and education codes, cohort or not) holding the row
-    count and the cohort's pay sum and count.  Only those rows meet the
-    dictionaries, so the fan-out multiplies a few pre-aggregated rows instead
-    of every link; sums over the fanned rows equal sums over fanned links, and
-    the cohort mean is finished exactly from (sum, count), equal to ``avg``.
+    count and pay sums and counts.  Only those rows meet the dictionaries, so
+    the fan-out multiplies a few pre-aggregated rows instead of every link;
+    sums over the fanned rows equal sums over fanned links, and the cohort mean
+    is finished exactly from (sum, count), equal to ``avg``.
     """
-    rows = links if period is None else links.where(F.col("ano") == F.lit(period))
-    cohort = in_cohort("tipo_deficiencia", code_value=cohort_code)
-    pay = F.when(cohort, parse_amount("valor_remuneracao_media"))
-    per_code = rows.groupBy(*CODE_KEYS, cohort.alias("__c")).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(pay).alias("__s"), F.count(pay).alias("__k")
-    )
-    small_codebook = fits_broadcast(codebook)
-    joined = lookup(per_code, occupations, on="cbo_2002", labels={"ocupacao_descricao": "descricao_atividade"})
-    joined = decode(joined, codebook, column="tipo_deficiencia", output="__d", broadcast=small_codebook)
-    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
-                    broadcast=small_codebook)
-    n = CELL_NAMES
-    cells = joined.groupBy(*CELL_DIMENSIONS).agg(
-        F.coalesce(F.sum(F.when(F.col("__c"), F.col("__n"))), F.lit(0)).cast("bigint").alias(n.cohort),
-        F.sum("__n").alias(n.total),
-        F.sum("__s").alias("__s"),
-        F.sum("__k").alias("__k"),
-    )
-    if not keep_empty:
-        cells = cells.where(F.col(n.cohort) > 0)
-    return cells.select(
-        *CELL_DIMENSIONS,
-        n.cohort,
-        n.total,
-        ratio(n.cohort, n.total).alias(n.share),
-        exact_mean("__s", "__k", scale_in=7, precision_out=28, scale_out=11).alias(n.mean),
-    )
+    return kpis_from_links(links, occupations, codebook, CELL_DIMENSIONS, period=period,
+                           cohort_code=cohort_code, keep_empty=keep_empty)
 
 
 def order_cells(cells: DataFrame, dims: list[str] | None = None) -> DataFrame:

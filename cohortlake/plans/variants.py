@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.amounts import parse_amount
-from cohortlake.functions.cohort import count_if, mean_if, ratio, ratio_or_zero
+from cohortlake.functions.cohort import count_if, ratio, ratio_or_zero
 from cohortlake.functions.text import normal_form
 from cohortlake.operators import reports
-from cohortlake.operators.kpis import KpiNames, cohort_kpis, cohort_kpis_at_levels
+from cohortlake.operators.kpis import KpiNames, cohort_kpis, level_name
 from cohortlake.operators.lookups import decode
 from cohortlake.plans import employment as emp
 from cohortlake.plans.published import CELLS_COMMENT, cells_2024, state_summary_of
@@ -79,25 +79,27 @@ def cohort_kpis_by_code(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_by_broad_area(spark: SparkSession, root: str) -> DataFrame:
     """2024 cohort KPIs per occupation broad-area label."""
-    return emp.kpi_cells(_enriched(spark, root), dims=["cbo_grande_area"])
+    return emp.kpis_from_links(*emp.read_inputs(spark, root), ["cbo_grande_area"],
+                               occupation_labels=["cbo_grande_area"])
 
 
 def cohort_by_contract_type(spark: SparkSession, root: str) -> DataFrame:
     """2024 cohort KPIs per lower-cased contract type (blanks and Unicode forms not merged)."""
-    return emp.kpi_cells(_enriched(spark, root), dims=["tipo_vinculo"])
+    return emp.kpis_from_links(*emp.read_inputs(spark, root), ["tipo_vinculo"],
+                               extra_keys={"tipo_vinculo": F.lower("tipo_vinculo")})
 
 
 def cohort_by_sex(spark: SparkSession, root: str) -> DataFrame:
     """2024 cohort KPIs per sex code."""
-    return emp.kpi_cells(_enriched(spark, root), dims=["sexo"])
+    return emp.kpis_from_links(*emp.read_inputs(spark, root), ["sexo"], extra_keys={"sexo": F.col("sexo")})
 
 
 def cohort_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """2024 cohort KPIs per age-band label decoded from the codebook (repeated entries multiply)."""
-    links, occupations, codebook = emp.read_inputs(spark, root)
-    enriched = emp.enrich_links(links, occupations, codebook, extra=["faixa_etaria"])
-    decoded = decode(enriched, codebook, column="faixa_etaria", output="faixa_etaria_descricao")
-    return emp.kpi_cells(decoded, dims=["faixa_etaria_descricao"])
+    return emp.kpis_from_links(
+        *emp.read_inputs(spark, root), ["faixa_etaria_descricao"], extra_keys={"faixa_etaria": F.col("faixa_etaria")},
+        decode_extra={"faixa_etaria": "faixa_etaria_descricao"},
+    )
 
 
 def cohort_by_subsector(spark: SparkSession, root: str) -> DataFrame:
@@ -130,10 +132,14 @@ def cohort_pay_band_mix(spark: SparkSession, root: str) -> DataFrame:
 def disability_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
     """2024 decoded rows per state and disability label, flagged count and share of the state."""
     links, _, codebook = emp.read_inputs(spark, root)
-    decoded = emp.decode_disability(links, codebook).where(F.col("ano") == F.lit(emp.PERIOD))
+    links = links.where(F.col("ano") == F.lit(emp.PERIOD))
+    flagged = F.col("indicador_portador_deficiencia") == F.lit("1")
+    per_code = links.groupBy("sigla_uf", "tipo_deficiencia").agg(
+        count_if(flagged).alias("__f"), F.count(F.lit(1)).alias("__n")
+    )
+    decoded = decode(per_code, codebook, column="tipo_deficiencia", output="deficiencia_descricao")
     mix = decoded.groupBy("sigla_uf", "tipo_deficiencia", "deficiencia_descricao").agg(
-        count_if(F.col("indicador_portador_deficiencia") == F.lit("1")).alias("flagged"),
-        F.count(F.lit(1)).alias("links"),
+        F.sum("__f").alias("flagged"), F.sum("__n").alias("links")
     )
     state = Window.partitionBy("sigla_uf")
     return mix.withColumn("share_of_state", ratio("links", F.sum("links").over(state)))
@@ -141,12 +147,16 @@ def disability_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 # --- pay ------------------------------------------------------------------------------------------------
 
-def _pay_gap(rows: DataFrame, dims: list[str], tea: str, others: str, *, cohort_only: bool) -> DataFrame:
-    cohort = emp.in_cohort()
-    agg = rows.groupBy(*dims).agg(
-        count_if(cohort).alias("__n"),
-        mean_if(cohort, "salario_medio_bruto").alias(tea),
-        mean_if(~cohort, "salario_medio_bruto").alias(others),
+def _joined_2024(spark: SparkSession, root: str) -> DataFrame:
+    links, occupations, codebook = emp.read_inputs(spark, root)
+    return emp.fan_out(emp.code_level(links), occupations, codebook)
+
+
+def _pay_gap(joined: DataFrame, dims: list[str], tea: str, others: str, *, cohort_only: bool) -> DataFrame:
+    agg = joined.groupBy(*dims).agg(
+        emp.summed_count(True).alias("__n"),
+        emp.summed_mean(cohort=True).alias(tea),
+        emp.summed_mean(cohort=False).alias(others),
     )
     if cohort_only:
         agg = agg.where(F.col("__n") > 0)
@@ -155,24 +165,21 @@ def _pay_gap(rows: DataFrame, dims: list[str], tea: str, others: str, *, cohort_
 
 def pay_gap_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Per 2024 cell with cohort links: cohort mean pay, others' mean pay and their ratio."""
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
-    return _pay_gap(rows, emp.CELL_DIMENSIONS, "media_salarial_pcd_tea", "media_salarial_outros", cohort_only=True)
+    return _pay_gap(_joined_2024(spark, root), emp.CELL_DIMENSIONS, "media_salarial_pcd_tea",
+                    "media_salarial_outros", cohort_only=True)
 
 
 def pay_gap_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state, row-weighted 2024 mean pay of cohort and other links, and their ratio."""
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
-    return _pay_gap(rows, ["sigla_uf"], "media_tea", "media_outros", cohort_only=False)
+    return _pay_gap(_joined_2024(spark, root), ["sigla_uf"], "media_tea", "media_outros", cohort_only=False)
 
 
 def pay_sm_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Per 2024 cell with cohort links: cohort mean pay in minimum wages and in money."""
-    cohort = emp.in_cohort()
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
-    agg = rows.groupBy(*emp.CELL_DIMENSIONS).agg(
-        count_if(cohort).alias("__n"),
-        mean_if(cohort, "salario_medio_sm").alias("media_sm_tea"),
-        mean_if(cohort, "salario_medio_bruto").alias("media_salarial_tea"),
+    agg = _joined_2024(spark, root).groupBy(*emp.CELL_DIMENSIONS).agg(
+        emp.summed_count(True).alias("__n"),
+        emp.summed_mean("salario_medio_sm").alias("media_sm_tea"),
+        emp.summed_mean("salario_medio_bruto").alias("media_salarial_tea"),
     )
     return agg.where(F.col("__n") > 0).select(*emp.CELL_DIMENSIONS, "media_sm_tea", "media_salarial_tea")
 
@@ -181,8 +188,7 @@ def pay_sm_by_cell(spark: SparkSession, root: str) -> DataFrame:
 
 def state_summary_full(spark: SparkSession, root: str) -> DataFrame:
     """Per state over all 2024 enriched rows: counts, share and row-weighted cohort mean pay."""
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
-    return cohort_kpis(rows, ["sigla_uf"], emp.in_cohort(), "salario_medio_bruto", names=STATE_NAMES, keep_empty=True)
+    return emp.kpis_from_links(*emp.read_inputs(spark, root), ["sigla_uf"], names=STATE_NAMES, keep_empty=True)
 
 
 def state_summary_keep_empty(spark: SparkSession, root: str) -> DataFrame:
@@ -218,12 +224,10 @@ def cohort_kpis_normalised(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_national_headline(spark: SparkSession, root: str) -> DataFrame:
     """National 2024 figures over every enriched row, cohort mean pay weighted by rows."""
-    cohort = emp.in_cohort()
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
-    agg = rows.agg(
-        count_if(cohort).alias("total_tea"),
-        F.count(F.lit(1)).alias("total_geral"),
-        mean_if(cohort, "salario_medio_bruto").alias("media_salarial_tea"),
+    agg = _joined_2024(spark, root).agg(
+        emp.summed_count(True).alias("total_tea"),
+        emp.summed_count(None).alias("total_geral"),
+        emp.summed_mean().alias("media_salarial_tea"),
     )
     return agg.select(
         "total_tea", "total_geral", ratio_or_zero("total_tea", "total_geral").alias("proporcao_geral"),
@@ -233,22 +237,28 @@ def weighted_national_headline(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
     """2024 cohort KPIs per cell, per state and national, in one aggregation."""
-    rows = _enriched(spark, root).where(F.col("ano") == F.lit(emp.PERIOD))
     dims = ["sigla_uf", *LABELS]
-    return cohort_kpis_at_levels(
-        rows,
-        [("cell", dims), ("state", ["sigla_uf"]), ("national", [])],
-        dims,
-        emp.in_cohort(),
-        "salario_medio_bruto",
-        names=STATE_NAMES,
+    levels = [("cell", dims), ("state", ["sigla_uf"]), ("national", [])]
+    grouped = _joined_2024(spark, root).groupingSets([list(d) for _, d in levels], *dims).agg(
+        emp.summed_count(True).alias("total_tea"),
+        emp.summed_count(None).alias("total_geral"),
+        emp.summed_mean().alias("media_salarial_tea"),
+        F.grouping_id(*dims).alias("__gid"),
+    )
+    return grouped.select(
+        level_name(levels, dims).alias("nivel"), *dims, "total_tea", "total_geral",
+        ratio("total_tea", "total_geral").alias("proporcao"), "media_salarial_tea",
     )
 
 
 def cohort_share_trend(spark: SparkSession, root: str, years: tuple[str, ...] = ("2022", "2023", "2024")) -> DataFrame:
     """Per state and year: cohort share and its change from the same state's previous year."""
-    rows = _enriched(spark, root).where(F.col("ano").isin(*years))
-    shares = cohort_kpis(rows, ["sigla_uf", "ano"], emp.in_cohort(), None, names=STATE_NAMES, keep_empty=True)
+    links, occupations, codebook = emp.read_inputs(spark, root)
+    per_code = emp.code_level(links.where(F.col("ano").isin(*years)), period=None)
+    counts = emp.fan_out(per_code, occupations, codebook).groupBy("sigla_uf", "ano").agg(
+        emp.summed_count(True).alias("total_tea"), emp.summed_count(None).alias("total_geral")
+    )
+    shares = counts.withColumn("proporcao", ratio("total_tea", "total_geral"))
     prev = shares.select(
         F.col("sigla_uf").alias("p_uf"),
         (F.col("ano").cast("int") + 1).cast("string").alias("p_next"),
