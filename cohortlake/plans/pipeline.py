@@ -42,13 +42,15 @@ class Landing:
     codebook: str
 
 
-def load_raw(lake: Lake, landing: Landing, *, max_files_per_trigger: int | None = None) -> None:
-    """Append every not-yet-loaded delivery to the three raw tables."""
+def load_raw(lake: Lake, landing: Landing, *, max_files_per_trigger: int | None = None) -> int:
+    """Append every not-yet-loaded delivery to the three raw tables; return the rows appended."""
+    appended = 0
     for name, source in (("links", landing.links), ("occupations", landing.occupations),
                          ("codebook", landing.codebook)):
         columns, comment = RAW_TABLES[name]
-        ingest(lake, source, name=name, columns=columns, comment=comment,
-               max_files_per_trigger=max_files_per_trigger)
+        appended += ingest(lake, source, name=name, columns=columns, comment=comment,
+                           max_files_per_trigger=max_files_per_trigger).rows
+    return appended
 
 
 def raw(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -58,9 +60,12 @@ def raw(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 def refresh(lake: Lake, landing: Landing, *, period: str = emp.PERIOD) -> DataFrame:
     """Load new deliveries, rebuild the enriched and KPI layers; return the stored KPI cells.
 
-    A refresh with nothing new leaves every table with the same contents.
+    A refresh that finds nothing new leaves every table as it is and does no
+    other work.
     """
-    load_raw(lake, landing)
+    appended = load_raw(lake, landing)
+    if not appended and lake.exists("silver", ENRICHED_TABLE) and lake.exists("gold", CELLS_TABLE):
+        return lake.read("gold", CELLS_TABLE)
     enriched = emp.enrich_links(*raw(lake))
     lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=["ano"])
     cells = emp.kpi_cells(lake.read("silver", ENRICHED_TABLE), period=period)

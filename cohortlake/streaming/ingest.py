@@ -15,6 +15,7 @@ dropped and a missing named column is an error.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -39,6 +40,14 @@ def require_columns(schema: StructType, columns: Sequence[str], source: str) ->
         raise ValueError(f"delivered files in {source} lack the named columns {missing}")
 
 
+@dataclass(frozen=True)
+class Load:
+    """Outcome of one incremental load: the raw table and the rows this run appended."""
+
+    table: str
+    rows: int
+
+
 def ingest(
     lake: Lake,
     source: str,
@@ -48,15 +57,15 @@ def ingest(
     layer: str = "bronze",
     comment: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Append every not-yet-consumed delivery in ``source`` to ``layer.name``; return the table name.
+) -> Load:
+    """Append every not-yet-consumed delivery in ``source`` to ``layer.name``.
 
-    Running it again with nothing new appends nothing.
+    Running it again with nothing new appends nothing (``rows`` is 0).
     """
     spark = lake.spark
     schema = delivered_schema(spark, source)
     if schema is None:
-        return lake.table(layer, name) if lake.exists(layer, name) else ""
+        return Load(lake.table(layer, name) if lake.exists(layer, name) else "", 0)
     require_columns(schema, columns, source)
     kept = StructType([schema[c] for c in columns])
     table = lake.create(layer, name, kept, comment=comment)
@@ -73,5 +82,6 @@ def ingest(
         .start()
     )
     query.awaitTermination()
+    appended = sum(p.get("numInputRows", 0) for p in query.recentProgress)
     spark.catalog.refreshTable(table)
-    return table
+    return Load(table, appended)

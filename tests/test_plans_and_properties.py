@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.cohort import exact_mean
 from cohortlake.operators import quality as q
+from cohortlake.operators.kpis import cohort_kpis_at_levels
 from cohortlake.plans import employment as emp
-from cohortlake.plans import published
+from cohortlake.plans import published, variants
 from cohortlake.sources.tables import Lake
 from support import data_dir, plan_text
 
@@ -112,3 +113,15 @@ def test_pre_aggregated_cells_equal_cells_of_enriched_rows(spark):
         pre = emp.kpi_cells_from_links(*inputs, **kwargs)
         assert direct.dtypes == pre.dtypes
         assert direct.exceptAll(pre).count() == 0 and pre.exceptAll(direct).count() == 0
+
+
+def test_levels_operator_matches_code_level_grouping_sets(spark):
+    root = data_dir("sf0.001")
+    enriched = emp.enrich_links(*emp.read_inputs(spark, root)).where(F.col("ano") == "2024")
+    dims = ["sigla_uf", "ocupacao_descricao", "instrucao_descricao"]
+    levels = [("cell", dims), ("state", ["sigla_uf"]), ("national", [])]
+    direct = cohort_kpis_at_levels(enriched, levels, dims, emp.in_cohort(), "salario_medio_bruto",
+                                   names=variants.STATE_NAMES)
+    job = variants.cohort_grouping_sets(spark, root)
+    assert direct.dtypes == job.dtypes
+    assert direct.exceptAll(job).count() == 0 and job.exceptAll(direct).count() == 0

@@ -60,13 +60,14 @@ def test_ingest_appends_only_new_deliveries(spark, lake, tmp_path):
     folder = str(tmp_path / "links")
     first = [link("2024", "SP", "1", "4", "1", "10", "f1", 1)] * 2 + [link("2023", "RJ", "2", "0", "0", "5", "f1", 1)]
     land(spark, first, LINK_SCHEMA, folder, "arquivo")
-    table = ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS)
-    assert spark.table(table).count() == 3
-    assert ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS) == table
+    load = ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS)
+    table = load.table
+    assert (spark.table(table).count(), load.rows) == (3, 3)
+    assert ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS).rows == 0
     assert lake.read("bronze", "links").count() == 3
     land(spark, [link("2022", None, None, None, None, None, "f2", 2)], LINK_SCHEMA, folder, "arquivo")
     again = Lake(spark, lake.root, prefix=lake.prefix)  # a later run over the same lake
-    ingest(again, folder, name="links", columns=emp.LINK_COLUMNS)
+    assert ingest(again, folder, name="links", columns=emp.LINK_COLUMNS).rows == 1
     stored = again.read("bronze", "links")
     assert stored.columns == emp.LINK_COLUMNS
     assert stored.count() == 4
@@ -94,8 +95,11 @@ def test_refresh_relabels_older_links_with_late_entries(spark, lake, tmp_path):
          landing.occupations, "entrega")
     cells = pipeline.refresh(lake, landing).collect()
     assert [(r.ocupacao_descricao, r.total_vinculos_pcd_tea) for r in cells] == [("Late label", 1)]
+    gold = lake.path("gold", "kpi_cells").replace("file:", "")
+    files = sorted(os.listdir(gold))
     idle = pipeline.refresh(lake, landing).collect()
     assert idle == cells
+    assert sorted(os.listdir(gold)) == files
     assert table_property(spark, lake.table("silver", "enriched_links"), "quality") == "silver"
 
 
