@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.functions.times import utc_timestamp
 from cohortlake.plans import employment as emp
 
 CUTOFF = "2025-06-30 23:59:59"
@@ -19,7 +20,7 @@ CUTOFF = "2025-06-30 23:59:59"
 
 def inputs_as_of(spark: SparkSession, root: str, cutoff: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three delivered tables restricted to rows received at or before ``cutoff``."""
-    at = F.to_timestamp(F.lit(cutoff))
+    at = utc_timestamp(cutoff)
     return tuple(t.where(F.col("recebido_em") <= at) for t in emp.read_inputs(spark, root))
 
 

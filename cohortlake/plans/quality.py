@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.times import utc_timestamp
 from cohortlake.operators import quality as q
 from cohortlake.operators.lookups import bounded_broadcast, decode_many
 from cohortlake.plans import employment as emp
@@ -88,7 +89,7 @@ def upsert_occupations(spark: SparkSession, root: str, cutoff: str = "2025-06-30
     key, cuts the lineage with a checkpoint and replaces the table.
     """
     _, occupations, _ = emp.read_inputs(spark, root)
-    at = F.to_timestamp(F.lit(cutoff))
+    at = utc_timestamp(cutoff)
     deliveries = [
         occupations.where(F.col("recebido_em") <= at),
         occupations.where(F.col("recebido_em") > at),
