@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def utc_timestamp(text: str) -> Column:
@@ -13,3 +14,16 @@ def utc_timestamp(text: str) -> Column:
     would move it by the zone's offset.
     """
     return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")
+
+
+def utc_instants(df: DataFrame) -> DataFrame:
+    """``df`` with every zone-less timestamp column read as the UTC instant it records.
+
+    Delivered arrival times are UTC wall clocks stored without a zone; as
+    instants they compare correctly with :func:`utc_timestamp` cutoffs and
+    with each other in any session time zone.
+    """
+    naive = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    if not naive:
+        return df
+    return df.withColumns({c: F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp") for c in naive})

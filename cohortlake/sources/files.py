@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.functions.times import utc_instants
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer input partitions than there are cores.
@@ -23,6 +25,6 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, *, spread_out: bool = False) -> DataFrame:
-    """``{root}/{name}.parquet``, optionally spread over the cores (see :func:`spread`)."""
-    df = spark.read.parquet(f"{root}/{name}.parquet")
+    """``{root}/{name}.parquet`` with zone-less times read as UTC instants, optionally spread (see :func:`spread`)."""
+    df = utc_instants(spark.read.parquet(f"{root}/{name}.parquet"))
     return spread(df) if spread_out else df

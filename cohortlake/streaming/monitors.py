@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.cohort import count_if, ratio
+from cohortlake.functions.times import utc_instants
 from cohortlake.sources.tables import Lake
 from cohortlake.streaming.ingest import delivered_schema
 
@@ -31,7 +32,7 @@ def _stream(lake: Lake, source: str, schema: StructType | None, max_files_per_tr
     reader = lake.spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return utc_instants(reader.parquet(source))
 
 
 def running_counts(

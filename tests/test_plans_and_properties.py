@@ -125,3 +125,17 @@ def test_levels_operator_matches_code_level_grouping_sets(spark):
     job = variants.cohort_grouping_sets(spark, root)
     assert direct.dtypes == job.dtypes
     assert direct.exceptAll(job).count() == 0 and job.exceptAll(direct).count() == 0
+
+
+def test_arrival_times_are_utc_instants_in_any_session_zone(spark):
+    from cohortlake.functions.times import utc_instants, utc_timestamp
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-30 23:59:59' AS t")
+        got = utc_instants(df).select((F.col("t") == utc_timestamp("2025-06-30 23:59:59")).alias("same"))
+        assert dict(utc_instants(df).dtypes)["t"] == "timestamp"
+        assert got.first().same is True
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
