@@ -139,3 +139,16 @@ def test_arrival_times_are_utc_instants_in_any_session_zone(spark):
         assert got.first().same is True
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_every_hash_shuffle_of_the_kpi_plan_is_fed_by_a_partial_aggregate(spark):
+    plan = plan_text(published.cells_2024(spark, data_dir("sf0.001")))
+    tree = plan.split("\n\n")[0].splitlines()
+    details = {int(m.group(1)): block for block in plan.split("\n\n")
+               for m in [re.match(r"\((\d+)\) Exchange", block)] if m}
+    hashed = [n for n, block in details.items() if "hashpartitioning" in block]
+    assert hashed
+    for i, line in enumerate(tree):
+        m = re.search(r"Exchange \((\d+)\)", line)
+        if m and int(m.group(1)) in hashed:
+            assert "HashAggregate" in tree[i + 1], tree[i:i + 2]
