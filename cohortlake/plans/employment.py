@@ -109,6 +109,15 @@ def in_cohort(code: str = "deficiencia_codigo", code_value: str = COHORT_CODE) -
     return code_cohort(code, "indicador_portador_deficiencia", code_value=code_value, flag_value=COHORT_FLAG)
 
 
+def cohort_filter(code: str = "deficiencia_codigo", code_value: str = COHORT_CODE) -> Column:
+    """The cohort test for ``where``: plain equalities, which Parquet scans can use.
+
+    In a filter a NULL comparison drops the row, exactly as :func:`in_cohort`
+    counts it outside the cohort.
+    """
+    return (F.col(code) == F.lit(code_value)) & (F.col("indicador_portador_deficiencia") == F.lit(COHORT_FLAG))
+
+
 def parse_amounts(links: DataFrame, *, strict: bool = False) -> DataFrame:
     """The 17 link columns plus both pay texts read as exact ``decimal(24,7)``."""
     return links.select(

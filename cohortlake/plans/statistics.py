@@ -20,7 +20,7 @@ QUANTILES = {"mediana": Fraction(1, 2), "p90": Fraction(9, 10)}
 
 def _cohort_pay_2024(spark: SparkSession, root: str) -> DataFrame:
     links, _, _ = emp.read_inputs(spark, root)
-    rows = links.where((F.col("ano") == F.lit(emp.PERIOD)) & emp.in_cohort("tipo_deficiencia"))
+    rows = links.where((F.col("ano") == F.lit(emp.PERIOD)) & emp.cohort_filter("tipo_deficiencia"))
     return rows.select("sigla_uf", parse_amount("valor_remuneracao_media").alias("pay"))
 
 

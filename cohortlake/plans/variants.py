@@ -307,7 +307,7 @@ def cell_rank_within_state(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_members(spark: SparkSession, root: str) -> DataFrame:
     """The enriched 2024 rows in the cohort (all 16 columns, repeats kept)."""
-    return _enriched(spark, root).where((F.col("ano") == F.lit(emp.PERIOD)) & emp.in_cohort())
+    return _enriched(spark, root).where((F.col("ano") == F.lit(emp.PERIOD)) & emp.cohort_filter())
 
 
 # --- the same results in SQL -------------------------------------------------------------------------
