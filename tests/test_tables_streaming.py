@@ -150,3 +150,14 @@ def test_ingest_replayed_batch_is_not_doubled(spark, lake, tmp_path):
             os.remove(os.path.join(commits, name))
     ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS, max_files_per_trigger=1)
     assert lake.read("bronze", "links").count() == 6
+
+
+def test_stored_table_registers_again_over_its_files(spark, lake):
+    df = spark.createDataFrame([("2023", 1), ("2024", 2), (None, 3)], "ano string, v bigint")
+    table = lake.publish(df, "gold", "kept", comment="Kept.", partition_by=["ano"])
+    spark.sql(f"DROP TABLE {table}")  # a new session starts with an empty catalog; the files remain
+    assert not lake.exists("gold", "kept")
+    lake.create("gold", "kept", df.schema, comment="Kept.", partition_by=["ano"])
+    got = sorted((r.ano or "", r.v) for r in lake.read("gold", "kept").collect())
+    assert got == [("", 3), ("2023", 1), ("2024", 2)]
+    assert table_property(spark, table, "quality") == "gold"
