@@ -6,7 +6,8 @@ Documents that agree on a band of coordinates become candidates, whose Jaccard s
 computed from their whole sets of shingles.
 
 Texts with equal sets are merged into one class first, and classes that share a band are compared
-with two of its members instead of each other, so large groups of copies cost no more than their size.
+with its most central members instead of each other, so the work for a large group of copies grows
+with its size and not with its square.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.graphs import components
@@ -29,6 +30,8 @@ COORDINATES = BANDS * BAND_ROWS
 _CIRCLE_BITS = 20
 #: Shares of equal coordinates below this are more than five standard deviations from a similarity of 0.8.
 PROMISING = 0.6
+#: Classes of each band that all others in the band are compared with.
+CENTRAL = 4
 
 _SKETCH = "struct<size: bigint, class: binary, signature: binary, bands: array<bigint>>"
 _SKETCH_ARROW = pa.struct([("size", pa.int64()), ("class", pa.binary()), ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
@@ -103,6 +106,19 @@ def _checked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.select("a", "b", _verifier(words, percent)("text_a", "text_b").alias("linked"))
 
 
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each class with the most central classes of its bands, as distinct pairs (a, b) with a < b.
+
+    The class that shares bands with the most others is nearest to the middle of its group, and what
+    is linked with any class there is nearly always linked with one of these.
+    """
+    centrality = members.groupBy("class").agg(F.sum("n").alias("near"))
+    order = Window.partitionBy("band").orderBy(F.desc("near"), "class")
+    central = members.join(centrality, "class").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRAL)
+    pairs = members.select("band", "class").join(central.select("band", F.col("class").alias("other")), "band").where("class != other")
+    return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Group documents that are linked by a chain of near copies.
 
@@ -120,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     classes = sketches.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.max("bands").alias("bands"))
     bands = classes.select("class", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(shared, "band"), "near-members")
 
     # One text for each class that shares a band.
@@ -131,17 +147,8 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     texts = whole.join(rows.select("class", "signature", "k.*"), ["k1", "k2"]).dropDuplicates(["class"]).select("class", "signature", "text")
     texts = stored(texts, "near-texts")
 
-    pairs = members.select("class", F.explode(F.array("low", "high")).alias("b")).where("class != b")
-    pairs = pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
-    checked = stored(_checked(pairs, texts, words, percent), "near-pairs")
-    links = checked.where("linked").select("a", "b")
-    found = stored(components(links), "near-components")
-    while True:
-        more = stored(_checked(_left_over(members, checked, found), texts, words, percent).where("linked").select("a", "b"), "near-pairs")
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        found = stored(components(links), "near-components")
+    checked = _checked(_pairs(members), texts, words, percent)
+    found = stored(components(checked.where("linked").select("a", "b")), "near-components")
 
     named = classes.select("class", "first_id").join(found.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
@@ -154,27 +161,6 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
-def _left_over(members: DataFrame, checked: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that the two members picked from each band can't have decided.
-
-    A class that is linked to one linked with a picked member is at least half as far from a link
-    with that member itself, so the pair was computed and fell short.  Such classes are compared with
-    all that share a band with them and belong to another component, save those of the band's
-    largest component, which meet them from their side.
-    """
-    short = checked.where("NOT linked")
-    short = short.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    placed = members.select("band", "class").join(found.withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "class"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    placed = placed.join(main, "band")
-    apart = placed.where("root != main").join(short, "class", "left_semi").select("band", F.col("class").alias("x"), F.col("root").alias("x_root"))
-    pairs = apart.join(placed.select("band", "class", "root"), "band").where("root != x_root")
-    pairs = pairs.select(F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b")).distinct()
-    return pairs.join(checked.select("a", "b"), ["a", "b"], "left_anti")
-
-
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(read(spark, root, "documents"), words=4, percent=80)
