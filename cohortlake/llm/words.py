@@ -59,7 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 #: A random 64-bit value for each byte value, so that similar bytes don't give similar sums.
-_VALUES = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]
+SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]
 
 
 class Spans:
@@ -92,7 +92,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     Returns the word hashes in order and, for each text, where its words start (one more at the end).
     """
     starts, ends = runs(inside[data], offsets)
-    return Spans(_VALUES[data]).hashes(starts, ends), np.searchsorted(starts, offsets)
+    return Spans(SYMBOLS[data]).hashes(starts, ends), np.searchsorted(starts, offsets)
 
 
 def texts_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
