@@ -142,7 +142,9 @@ def distinct_counts(
 def bernoulli_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The per-row draw depends on the seed and on the row's place in its input
-    split, so the same input read with the same settings gives the same rows.
+    ``rows`` come straight from files.  The draw is a hash of the seed and the
+    row's file name and place in it, so the same files give the same rows on any
+    number of cores.
     """
-    return rows.where(F.rand(seed) < F.lit(fraction))
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rows.where(F.pmod(draw, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))

@@ -92,13 +92,9 @@ CELL_NAMES = KpiNames(
 
 
 def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three delivered tables stored as Parquet under ``root``.
-
-    The links are spread over the cores when the files split into fewer tasks
-    than that; the dictionaries are small and broadcast.
-    """
+    """The three delivered tables stored as Parquet under ``root``."""
     return (
-        read_table(spark, root, LINKS, spread_out=True),
+        read_table(spark, root, LINKS),
         read_table(spark, root, OCCUPATIONS),
         read_table(spark, root, CODEBOOK),
     )

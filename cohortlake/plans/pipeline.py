@@ -31,6 +31,7 @@ RAW_TABLES = {
     "codebook": (emp.CODEBOOK_COLUMNS, "Codebook entries (column, code, label), as received."),
 }
 CELLS_BY_YEAR = "kpi_cells_by_year"
+BUILT_FROM = "kpi_cells_built_from"
 
 
 @dataclass(frozen=True)
@@ -60,16 +61,20 @@ def raw(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 def refresh(lake: Lake, landing: Landing, *, period: str = emp.PERIOD) -> DataFrame:
     """Load new deliveries, rebuild the enriched and KPI layers; return the stored KPI cells.
 
-    A refresh that finds nothing new leaves every table as it is and does no
-    other work.
+    The rows of the raw tables, which only grow, and the period are noted once
+    the cells are stored.  A refresh that finds them unchanged leaves every table
+    as it is; after an interrupted one they differ, and the layers are rebuilt.
     """
-    appended = load_raw(lake, landing)
-    if not appended and lake.exists("silver", ENRICHED_TABLE) and lake.exists("gold", CELLS_TABLE):
+    load_raw(lake, landing)
+    state = lake.spark.createDataFrame([(period, *(t.count() for t in raw(lake)))],
+                                       "periodo string, vinculos long, ocupacoes long, dicionario long")
+    if lake.exists("gold", BUILT_FROM) and lake.read("gold", BUILT_FROM).collect() == state.collect():
         return lake.read("gold", CELLS_TABLE)
     enriched = emp.enrich_links(*raw(lake))
     lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=["ano"])
     cells = emp.kpi_cells(lake.read("silver", ENRICHED_TABLE), period=period)
     lake.publish(cells, "gold", CELLS_TABLE, comment=CELLS_COMMENT)
+    lake.publish(state, "gold", BUILT_FROM, comment="What the stored KPI cells were built from.")
     return lake.read("gold", CELLS_TABLE)
 
 

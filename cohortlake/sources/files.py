@@ -7,24 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.functions.times import utc_instants
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input partitions than there are cores.
-
-    A large input splits into many tasks by itself and is returned unchanged;
-    a few big row groups would otherwise leave most cores idle through the
-    joins and partial aggregations that follow the scan.  The round-robin
-    shuffle added for small inputs moves only the columns and rows the query
-    keeps, since Spark pushes projections and filters below it.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
-def read_table(spark: SparkSession, root: str, name: str, *, spread_out: bool = False) -> DataFrame:
-    """``{root}/{name}.parquet`` with zone-less times read as UTC instants, optionally spread (see :func:`spread`)."""
-    df = utc_instants(spark.read.parquet(f"{root}/{name}.parquet"))
-    return spread(df) if spread_out else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``{root}/{name}.parquet`` with zone-less times read as UTC instants."""
+    return utc_instants(spark.read.parquet(f"{root}/{name}.parquet"))

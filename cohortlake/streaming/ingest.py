@@ -19,11 +19,15 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlake.sources.tables import Lake
 
 
+#: Files are loaded however old their dates are, since copied and restored ones keep theirs.
+ANY_AGE = "36500d"
+
+
 def delivered_schema(spark: SparkSession, source: str) -> StructType | None:
     """Schema of the files delivered so far (from Parquet footers), or None if there is none yet."""
     try:
@@ -60,16 +64,18 @@ def ingest(
 ) -> Load:
     """Append every not-yet-consumed delivery in ``source`` to ``layer.name``.
 
-    Running it again with nothing new appends nothing (``rows`` is 0).
+    Running it again with nothing new appends nothing (``rows`` is 0).  Before the first delivery
+    the table is created empty, with text columns.
     """
     spark = lake.spark
     schema = delivered_schema(spark, source)
     if schema is None:
-        return Load(lake.table(layer, name) if lake.exists(layer, name) else "", 0)
+        texts = StructType([StructField(c, StringType()) for c in columns])
+        return Load(lake.create(layer, name, texts, comment=comment), 0)
     require_columns(schema, columns, source)
     kept = StructType([schema[c] for c in columns])
     table = lake.create(layer, name, kept, comment=comment)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).select(*columns)

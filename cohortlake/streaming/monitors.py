@@ -22,14 +22,14 @@ from pyspark.sql.types import StructType
 from cohortlake.functions.cohort import count_if, ratio
 from cohortlake.functions.times import utc_instants
 from cohortlake.sources.tables import Lake
-from cohortlake.streaming.ingest import delivered_schema
+from cohortlake.streaming.ingest import ANY_AGE, delivered_schema
 
 
 def _stream(lake: Lake, source: str, schema: StructType | None, max_files_per_trigger: int | None) -> DataFrame | None:
     schema = schema or delivered_schema(lake.spark, source)
     if schema is None:
         return None
-    reader = lake.spark.readStream.schema(schema)
+    reader = lake.spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return utc_instants(reader.parquet(source))
