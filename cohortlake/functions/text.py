@@ -26,6 +26,19 @@ def nfc(text: Column | str) -> Column:
     return _nfc(_col(text))
 
 
+@F.pandas_udf(StringType())
+def _unaccented(texts: pd.Series) -> pd.Series:
+    def plain(text: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+
+    return texts.map(lambda t: None if t is None else plain(t))
+
+
+def unaccented(text: Column | str) -> Column:
+    """A text in lower case without accents, whatever its Unicode form; for distinct texts, like :func:`nfc`."""
+    return F.lower(_unaccented(_col(text)))
+
+
 def normal_form(text: Column | str) -> Column:
     """What a reader sees as "the same" label: NFC, blanks trimmed, lower-cased."""
     return F.lower(F.trim(nfc(text)))

@@ -100,6 +100,20 @@ def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
     )
 
 
+#: Column that stored layers are partitioned by.
+YEAR_PARTITION = "particao_ano"
+
+
+def year_partition(year: Column | str = "ano") -> Column:
+    """A four-digit year as it is, and ``outros`` for every other text and NULL.
+
+    Partitions can't tell an empty text from NULL, and each odd text would get files of its own, so
+    stored layers keep ``ano`` as data and are partitioned by this.
+    """
+    year = F.col(year) if isinstance(year, str) else year
+    return F.when(year.rlike(r"^[0-9]{4}\z"), year).otherwise(F.lit("outros"))
+
+
 def in_cohort(code: str = "deficiencia_codigo", code_value: str = COHORT_CODE) -> Column:
     """Cohort predicate over enriched rows (use ``code='tipo_deficiencia'`` on raw links)."""
     return code_cohort(code, "indicador_portador_deficiencia", code_value=code_value, flag_value=COHORT_FLAG)
@@ -206,6 +220,8 @@ def kpi_cells(
     partitions of a year-partitioned table) before any join.
     """
     rows = enriched if period is None else enriched.where(F.col("ano") == F.lit(period))
+    if period is not None and YEAR_PARTITION in enriched.columns:
+        rows = rows.where(F.col(YEAR_PARTITION) == year_partition(F.lit(period)))
     return cohort_kpis(
         rows,
         dims or CELL_DIMENSIONS,

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlake.operators.lookups import bounded_broadcast
 from cohortlake.plans import employment as emp
 from cohortlake.plans.published import CELLS_COMMENT, CELLS_TABLE, ENRICHED_COMMENT, ENRICHED_TABLE
 from cohortlake.sources.tables import Lake
@@ -70,8 +70,8 @@ def refresh(lake: Lake, landing: Landing, *, period: str = emp.PERIOD) -> DataFr
                                        "periodo string, vinculos long, ocupacoes long, dicionario long")
     if lake.exists("gold", BUILT_FROM) and lake.read("gold", BUILT_FROM).collect() == state.collect():
         return lake.read("gold", CELLS_TABLE)
-    enriched = emp.enrich_links(*raw(lake))
-    lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=["ano"])
+    enriched = emp.enrich_links(*raw(lake)).withColumn(emp.YEAR_PARTITION, emp.year_partition())
+    lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=[emp.YEAR_PARTITION])
     cells = emp.kpi_cells(lake.read("silver", ENRICHED_TABLE), period=period)
     lake.publish(cells, "gold", CELLS_TABLE, comment=CELLS_COMMENT)
     lake.publish(state, "gold", BUILT_FROM, comment="What the stored KPI cells were built from.")
@@ -92,13 +92,14 @@ def publish_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOINED_CODES = ["cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"]
-CODE_YEARS = "code_years"
+CODE_YEARS = "merged_code_years"
+MERGE_LOG = "merge_log"
 
 
 def code_years(links: DataFrame) -> DataFrame:
     """Distinct (column, code, year) of the codes links use in the three dictionary joins."""
-    used = links.unpivot(["ano"], JOINED_CODES, "coluna", "chave")
-    return used.where(F.col("chave").isNotNull()).select("coluna", "chave", "ano").distinct()
+    used = links.unpivot([emp.YEAR_PARTITION], JOINED_CODES, "coluna", "chave")
+    return used.where(F.col("chave").isNotNull()).select("coluna", "chave", emp.YEAR_PARTITION).distinct()
 
 
 def changed_keys(new_occupations: DataFrame, new_codebook: DataFrame) -> DataFrame:
@@ -110,55 +111,57 @@ def changed_keys(new_occupations: DataFrame, new_codebook: DataFrame) -> DataFra
     return occ.unionByName(cb).distinct()
 
 
-def affected_years(usage: DataFrame, new_links: DataFrame, new_occupations: DataFrame,
-                   new_codebook: DataFrame) -> DataFrame:
-    """Years (exact text, NULL included) touched by new links or by new entries of codes they use.
+def affected_years(usage: DataFrame, deliveries: list[str], new_occupations: DataFrame, new_codebook: DataFrame) -> DataFrame:
+    """Years of the links in ``deliveries``, and years using codes that new dictionary entries can relabel.
 
-    ``usage`` is the (column, code, year) table of all stored links, whose size
-    is bounded by codes times years, not by the links.
+    ``usage`` has the codes each delivery's links use by year, so its size is bounded by codes, years
+    and deliveries, not by the links.
     """
     keys = changed_keys(new_occupations, new_codebook)
-    relabelled = usage.join(bounded_broadcast(keys), ["coluna", "chave"], "left_semi").select("ano")
-    return new_links.select("ano").unionByName(relabelled).distinct()
-
-
-def _year_filter(years: list[str | None]):
-    known = [y for y in years if y is not None]
-    cond = F.col("ano").isin(*known) if known else F.lit(False)
-    return cond | F.col("ano").isNull() if None in years else cond
+    relabelled = usage.join(keys, ["coluna", "chave"], "left_semi").select(emp.YEAR_PARTITION)
+    return usage.where(F.col("entrega").isin(deliveries)).select(emp.YEAR_PARTITION).unionByName(relabelled).distinct()
 
 
 def incremental_refresh(
-    lake: Lake, new_links: DataFrame, new_occupations: DataFrame, new_codebook: DataFrame
+    lake: Lake, delivery: str, new_links: DataFrame, new_occupations: DataFrame, new_codebook: DataFrame
 ) -> DataFrame:
-    """Append new deliveries to the raw tables and bring the all-years KPI cells up to date.
+    """Store a delivery and bring the all-years KPI cells up to date.
 
-    Raw links are stored partitioned by year, next to a small table of which
-    codes each year uses.  Only the years whose links or labels can have
-    changed are recomputed (in full, reading only their raw partitions); their
-    gold partitions are replaced and every other year's files are left
-    untouched.  After each call the table equals a full recompute of all years.
+    The delivery replaces what was stored under its name, so a retry doubles nothing.  Only years
+    whose links or labels can have changed are recomputed, in full and from their raw partitions
+    alone; every other year's cells stay untouched.  A log tells which deliveries have reached the
+    cells, so the next call also makes up for one that was stopped.  After each call the cells equal
+    a full recompute.  The raw tables are apart from those of :func:`refresh`.
     """
-    spark = lake.spark
-    for name, df in (("links", new_links), ("occupations", new_occupations), ("codebook", new_codebook)):
+    log = lake.create("bronze", MERGE_LOG, StructType([StructField("entrega", StringType()), StructField("etapa", StringType())]),
+                      comment="Deliveries received, and deliveries whose links are in the KPI cells.")
+
+    def note(deliveries: list[str], step: str) -> None:
+        lake.spark.createDataFrame([(d, step) for d in deliveries], "entrega string, etapa string").write.insertInto(log)
+
+    note([delivery], "recebida")
+    steps = lake.read("bronze", MERGE_LOG)
+    unfinished = steps.groupBy("entrega").agg(F.bool_or(F.col("etapa") == "publicada").alias("pronta")).where("NOT pronta")
+    pending = sorted({delivery, *(r["entrega"] for r in unfinished.collect())})
+
+    new_links = new_links.select(*emp.LINK_COLUMNS, emp.year_partition().alias(emp.YEAR_PARTITION))
+    for name, df, parts in (("links", new_links, [emp.YEAR_PARTITION]), ("occupations", new_occupations, []), ("codebook", new_codebook, [])):
         columns, comment = RAW_TABLES[name]
-        parts = ["ano"] if name == "links" else []
-        table = lake.create("bronze", name, df.select(*columns).schema, comment=comment, partition_by=parts)
-        df.select(*spark.table(table).columns).write.insertInto(table)
-    usage_comment = "Distinct (column, code, year) of the codes stored links use in dictionary joins."
-    new_usage = code_years(new_links)
-    if lake.exists("bronze", CODE_YEARS):
-        new_usage = lake.read("bronze", CODE_YEARS).unionByName(new_usage).distinct().checkpoint()
-    lake.publish(new_usage, "bronze", CODE_YEARS, comment=usage_comment)
-    usage = lake.read("bronze", CODE_YEARS)
-    # The affected years are a handful of year texts; bringing them to the driver
-    # lets the scan below prune partitions statically.
-    years = [r["ano"] for r in affected_years(usage, new_links, new_occupations, new_codebook).collect()]
-    links, occupations, codebook = raw(lake)
-    touched = links.where(_year_filter(years))
+        lake.replace_part(df.select(*columns, *parts), "bronze", f"merged_{name}", ("entrega", delivery), comment=comment, partition_by=parts)
+    links, occupations, codebook = (lake.read("bronze", f"merged_{name}") for name in RAW_TABLES)
+    for one in pending:
+        lake.replace_part(code_years(links.where(F.col("entrega") == one)), "bronze", CODE_YEARS, ("entrega", one),
+                          comment="Distinct (column, code, year) of the codes stored links use in dictionary joins.")
+
+    new = F.col("entrega").isin(pending)
+    affected = affected_years(lake.read("bronze", CODE_YEARS), pending, occupations.where(new), codebook.where(new))
+    # At most one for each four-digit year; on the driver they let the scan below prune partitions.
+    years = [r[0] for r in affected.collect()]
+    touched = links.where(F.col(emp.YEAR_PARTITION).isin(years))
     cells = emp.kpi_cells_from_links(touched, occupations, codebook, period=None)
-    lake.publish(cells, "gold", CELLS_BY_YEAR, comment=CELLS_COMMENT, partition_by=["ano"],
-                 only_partitions_present=True)
+    lake.publish(cells.withColumn(emp.YEAR_PARTITION, emp.year_partition()), "gold", CELLS_BY_YEAR, comment=CELLS_COMMENT,
+                 partition_by=[emp.YEAR_PARTITION], only_partitions_present=True)
+    note(pending, "publicada")
     return lake.read("gold", CELLS_BY_YEAR).select(*cells.columns)
 
 

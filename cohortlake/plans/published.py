@@ -62,7 +62,8 @@ def enrich_links(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the enriched links layer (silver, partitioned by year); return it."""
     lake = Lake.fresh(spark, "enrich")
     enriched = emp.enrich_links(*emp.read_inputs(spark, root))
-    lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=["ano"])
+    enriched = enriched.withColumn(emp.YEAR_PARTITION, emp.year_partition())
+    lake.publish(enriched, "silver", ENRICHED_TABLE, comment=ENRICHED_COMMENT, partition_by=[emp.YEAR_PARTITION])
     return lake.read("silver", ENRICHED_TABLE).select(*emp.ENRICHED_COLUMNS)
 
 

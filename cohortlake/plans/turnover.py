@@ -1,11 +1,12 @@
-"""Turnover of cohort links, and the history of the labels that describe occupations."""
+"""Turnover of cohort links, how well their code stands for autism, and the history of occupation labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.cohort import count_if
+from cohortlake.functions.text import unaccented
 from cohortlake.plans import employment as emp
 
 
@@ -30,6 +31,27 @@ def turnover_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def autism_proxy_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, disability code and flag: links, those with a typed disability name, and those naming autism.
+
+    The name is matched without regard to case and accents: the word ``tea``, or one beginning with
+    ``autis``.  Each distinct name is looked at once.
+    """
+    links, _, _ = emp.read_inputs(spark, root)
+    key = ["ano", "tipo_deficiencia", "indicador_portador_deficiencia"]
+    names = links.groupBy(*key, "nome_deficiencia").agg(F.count("*").alias("n"))
+    names = names.withColumn("nome", unaccented("nome_deficiencia"))
+
+    def links_where(pattern: str) -> Column:
+        return F.sum(F.when(F.col("nome").rlike(pattern), F.col("n")).otherwise(0))
+
+    return names.groupBy(*key).agg(
+        F.sum("n").alias("vinculos"),
+        links_where(r"\p{L}").alias("com_nome"),
+        links_where(r"(^|\P{L})(autis|tea(\P{L}|$))").alias("mencionam_autismo"),
+    )
+
+
 def occupation_label_history(spark: SparkSession, root: str) -> DataFrame:
     """Every description an occupation's activity has carried, with its first and last arrival and its entries."""
     _, occupations, _ = emp.read_inputs(spark, root)
@@ -57,3 +79,10 @@ SELECT cbo_2002, atividade, descricao_atividade, min(recebido_em) AS primeira_ch
        max(recebido_em) AS ultima_chegada, count(*) AS entregas
 FROM ocupacoes GROUP BY cbo_2002, atividade, descricao_atividade
 """
+
+AUTISM_PROXY_SQL = r"""
+SELECT ano, tipo_deficiencia, indicador_portador_deficiencia, count(*) AS vinculos,
+       count(*) FILTER (regexp_matches(nome_deficiencia, '\p{L}')) AS com_nome,
+       count(*) FILTER (regexp_matches(lower(strip_accents(nome_deficiencia)), '(^|\P{L})(autis|tea(\P{L}|$))')) AS mencionam_autismo
+FROM vinculos GROUP BY ano, tipo_deficiencia, indicador_portador_deficiencia
+"""

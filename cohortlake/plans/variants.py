@@ -51,7 +51,8 @@ def cohort_kpis_all_years(spark: SparkSession, root: str) -> DataFrame:
     """Cells of every year present, stored partitioned by year; returns the stored cells."""
     lake = Lake.fresh(spark, "allyears")
     cells = emp.kpi_cells_from_links(*emp.read_inputs(spark, root), period=None)
-    lake.publish(cells, "gold", "kpi_cells_by_year", comment=CELLS_COMMENT, partition_by=["ano"])
+    lake.publish(cells.withColumn(emp.YEAR_PARTITION, emp.year_partition()), "gold", "kpi_cells_by_year",
+                 comment=CELLS_COMMENT, partition_by=[emp.YEAR_PARTITION])
     return lake.read("gold", "kpi_cells_by_year").select(*cells.columns)
 
 

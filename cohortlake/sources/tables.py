@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlake.session import new_run_folder
 
@@ -173,3 +173,25 @@ class Lake:
         finally:
             conf.set(key, previous)
         return table
+
+    def replace_part(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        part: tuple[str, str],
+        *,
+        comment: str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Store ``df`` as one part of a table, replacing what the part held before.
+
+        ``part`` names a partition column and its value for these rows; inside it they are
+        partitioned by ``partition_by``.  Doing it again leaves one copy of the rows.
+        """
+        column, value = part
+        schema = StructType([*df.schema.fields, StructField(column, StringType())])
+        table = self.create(layer, name, schema, comment=comment, partition_by=[column, *partition_by])
+        target = [c for c in self.spark.table(table).columns if c != column]
+        spec = ", ".join([f"`{column}` = {_quote(value)}", *(f"`{c}`" for c in partition_by)])
+        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=df.select(*target))

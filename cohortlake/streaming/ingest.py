@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cohortlake.sources.tables import Lake
 
@@ -44,6 +45,28 @@ def require_columns(schema: StructType, columns: Sequence[str], source: str) ->
         raise ValueError(f"delivered files in {source} lack the named columns {missing}")
 
 
+#: What a column reads as where a file lacks it, by type; no delivered value looks like this.
+ABSENT = {StringType(): "'\\u0000absent\\u0000'", TimestampType(): "TIMESTAMP '0001-01-01 00:00:00'"}
+
+
+def marking_absent(schema: StructType) -> StructType:
+    """``schema`` with column defaults, by which :func:`present` tells a missing column from NULL."""
+    def marked(field: StructField) -> StructField:
+        default = ABSENT.get(field.dataType)
+        return StructField(field.name, field.dataType, True, {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default} if default else {})
+
+    return StructType([marked(f) for f in schema])
+
+
+def present(field: StructField) -> Column:
+    """The column's value; the job fails on a row whose file lacks the column."""
+    value = F.col(field.name)
+    if field.dataType not in ABSENT:
+        return value
+    error = F.raise_error(F.concat(F.lit(f"no column {field.name} in "), F.col("_metadata.file_path")))
+    return F.when(value == F.expr(ABSENT[field.dataType]), error).otherwise(value).alias(field.name)
+
+
 @dataclass(frozen=True)
 class Load:
     """Outcome of one incremental load: the raw table and the rows this run appended."""
@@ -64,7 +87,8 @@ def ingest(
 ) -> Load:
     """Append every not-yet-consumed delivery in ``source`` to ``layer.name``.
 
-    Running it again with nothing new appends nothing (``rows`` is 0).  Before the first delivery
+    Running it again with nothing new appends nothing (``rows`` is 0).  A new file without one of the
+    columns fails the load and nothing of its batch is appended; the load goes on once it is replaced.  Before the first delivery
     the table is created empty, with text columns.
     """
     spark = lake.spark
@@ -75,10 +99,11 @@ def ingest(
     require_columns(schema, columns, source)
     kept = StructType([schema[c] for c in columns])
     table = lake.create(layer, name, kept, comment=comment)
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    before = spark.table(table).count()
+    reader = spark.readStream.schema(marking_absent(kept)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).select(*columns)
+    stream = reader.parquet(source).select(*(present(f) for f in kept))
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", lake.progress(layer, name))
@@ -88,6 +113,5 @@ def ingest(
         .start()
     )
     query.awaitTermination()
-    appended = sum(p.get("numInputRows", 0) for p in query.recentProgress)
     spark.catalog.refreshTable(table)
-    return Load(table, appended)
+    return Load(table, spark.table(table).count() - before)

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from cohortlake.session import RECOMMENDED_CONF
 
-TABLES = ("vinculos", "ocupacoes", "dicionario")
+TABLES = ("vinculos", "ocupacoes", "dicionario", "contratos")
 
 
 def data_dir(name: str) -> str:
@@ -38,7 +38,7 @@ def spark():
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the three tables of ``root`` as views."""
+    """A DuckDB connection with the tables of ``root`` as views."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
@@ -68,6 +68,11 @@ def sql_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _same(x, y) -> bool:
+    # Rounding can part two floats that differ in their last bit.
+    return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, abs_tol=2e-12))
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
@@ -81,7 +86,7 @@ def assert_same_rows(df, root: str, sql: str, *, ordered: bool = False) -> None:
         got, expected = sorted(got, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert len(g) == len(e) and all(map(_same, g, e)), (g, e)
 
 
 def plan_text(df, mode: str = "formatted") -> str:

@@ -31,9 +31,10 @@ def test_kpi_plan_pushes_year_filter_and_prunes_columns(spark):
 def test_kpi_plan_over_stored_layer_prunes_year_partitions(spark):
     lake = Lake.fresh(spark, "plan")
     enriched = emp.enrich_links(*emp.read_inputs(spark, data_dir("sf0.001")))
-    lake.publish(enriched, "silver", "enriched_links", comment="c", partition_by=["ano"])
+    enriched = enriched.withColumn(emp.YEAR_PARTITION, emp.year_partition())
+    lake.publish(enriched, "silver", "enriched_links", comment="c", partition_by=[emp.YEAR_PARTITION])
     plan = plan_text(emp.kpi_cells(lake.read("silver", "enriched_links")))
-    assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan and "= 2024)" in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(particao_ano#\d+\), \(particao_ano#\d+ = 2024\)", plan)
 
 
 def test_lookups_never_lose_a_link(spark):

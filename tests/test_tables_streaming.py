@@ -124,16 +124,40 @@ def test_incremental_refresh_equals_full_recompute(spark, lake):
     links = spark.createDataFrame(rows, LINK_SCHEMA)
     occ = spark.createDataFrame([("01", "1", "A", "x", "1", datetime(2025, 1, 1), "e")], OCC_SCHEMA).drop("entrega")
     cb = spark.createDataFrame([], CB_SCHEMA).drop("entrega")
-    pipeline.incremental_refresh(lake, links, occ, cb)
+    pipeline.incremental_refresh(lake, "first", links, occ, cb)
     path = lake.path("gold", pipeline.CELLS_BY_YEAR).replace("file:", "")
-    files_2023 = sorted(os.listdir(os.path.join(path, "ano=2023")))
+    files_2023 = sorted(os.listdir(os.path.join(path, "particao_ano=2023")))
     new_occ = spark.createDataFrame([("01", "2", "B", "y", "2", datetime(2025, 2, 1), "e")], OCC_SCHEMA).drop("entrega")
-    out = pipeline.incremental_refresh(lake, links.limit(0), new_occ, cb)
-    assert sorted(os.listdir(os.path.join(path, "ano=2023"))) == files_2023
+    out = pipeline.incremental_refresh(lake, "second", links.limit(0), new_occ, cb)
+    assert sorted(os.listdir(os.path.join(path, "particao_ano=2023"))) == files_2023
     got = {(r.ano, r.ocupacao_descricao) for r in out.collect()}
     assert got == {("2023", "A"), ("2024", "B")}
     full = emp.kpi_cells(emp.enrich_links(links, occ.unionByName(new_occ), cb), period=None)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    again = pipeline.incremental_refresh(lake, "first", links, occ, cb)  # a retried delivery
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_incremental_refresh_makes_up_for_a_stopped_one(spark, lake, monkeypatch):
+    links = spark.createDataFrame([link(y, "SP", "1", "4", "1", "10", "f1", 1) for y in ("2023", "", None, " 2024")], LINK_SCHEMA)
+    occ, cb = (spark.createDataFrame([], x).drop("entrega") for x in (OCC_SCHEMA, CB_SCHEMA))
+    with monkeypatch.context() as patch:
+        patch.setattr(emp, "kpi_cells_from_links", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.incremental_refresh(lake, "first", links, occ, cb)
+    out = pipeline.incremental_refresh(lake, "second", links.limit(0), occ, cb).collect()
+    assert {r.ano: r.total_vinculos_pcd_tea for r in out} == {"2023": 1, "": 1, None: 1, " 2024": 1}
+
+
+def test_ingest_fails_on_a_later_file_without_a_column(spark, lake, tmp_path):
+    folder = str(tmp_path / "later")
+    rows = [link("2024", "SP", "1", "4", "1", "10", "f1", 1)]
+    land(spark, rows, LINK_SCHEMA, folder, "arquivo")
+    assert ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS).rows == 1
+    spark.createDataFrame(rows, LINK_SCHEMA).drop("sexo").withColumn("arquivo", F.lit("f2")).write.mode("append").partitionBy("arquivo").parquet(folder)
+    with pytest.raises(Exception, match="sexo"):
+        ingest(lake, folder, name="links", columns=emp.LINK_COLUMNS)
+    assert lake.read("bronze", "links").count() == 1
 
 
 def test_ingest_replayed_batch_is_not_doubled(spark, lake, tmp_path):

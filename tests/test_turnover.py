@@ -12,6 +12,7 @@ from cohortlake.plans import turnover
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_same_as_sql(spark, folder):
     assert_same_rows(turnover.turnover_metrics(spark, data_dir(folder)), data_dir(folder), turnover.TURNOVER_SQL)
+    assert_same_rows(turnover.autism_proxy_check(spark, data_dir(folder)), data_dir(folder), turnover.AUTISM_PROXY_SQL)
     assert_same_rows(turnover.occupation_label_history(spark, data_dir(folder)), data_dir(folder), turnover.OCCUPATION_LABEL_HISTORY_SQL)
 
 
@@ -23,3 +24,14 @@ def test_turnover_by_hand(spark, tmp_path):
     for name in ("ocupacoes", "dicionario"):
         spark.range(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert [tuple(r) for r in turnover.turnover_metrics(spark, str(tmp_path)).collect()] == [("2024", "SP", "0", 4, 2, 1, 2 / 3)]
+
+
+def test_names_of_autism_by_hand(spark, tmp_path):
+    # Made-up spellings: five name autism, two name something else, one has no letter.
+    names = ["TEA/leve", "AUTISMO", "aut\u00edstico", "Auti\u0301stico", "tipo TE\u0301A", "teatro", "pautista", "12", None]
+    rows = [tuple({c: "1" for c in emp.LINK_COLUMNS}.values()) + (n,) for n in names]
+    links = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*emp.LINK_COLUMNS, "typed"]))
+    links.withColumn("nome_deficiencia", links["typed"]).drop("typed").write.parquet(f"{tmp_path}/vinculos.parquet")
+    for name in ("ocupacoes", "dicionario"):
+        spark.range(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in turnover.autism_proxy_check(spark, str(tmp_path)).collect()] == [("1", "1", "1", 9, 7, 5)]
