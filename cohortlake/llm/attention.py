@@ -16,10 +16,13 @@ WINDOW = 32
 STRIDE = 24
 WIDTH = 24
 CLASSES = 64
-#: Windows computed at once; bounds the working memory to about 50 MB.
-BATCH = 1024
+#: Windows scored at once; few enough that their numbers stay in a core's cache.
+BATCH = 128
+#: Exponents are kept within this when scoring, so no row needs its largest one taken off first.
+LARGEST = np.float32(60)
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_VISIBLE = np.tri(WINDOW, dtype=np.float32)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -44,6 +47,26 @@ class Attention:
         z = h + o @ w["out"]
         return h, q, k, v, a, o, z, _softmax(z @ w["class"] + w["bias"])
 
+    def log_probabilities(self, x: np.ndarray, y: np.ndarray, first: int) -> np.ndarray:
+        """Of the classes ``y`` that follow the places from ``first`` on; the places before only give context."""
+        w = self.weights
+        h = w["embed"][x] + w["place"]
+        late = h[:, first:]
+        q = (late.reshape(-1, WIDTH) @ (w["q"] * np.float32(WIDTH**-0.5))).reshape(late.shape)
+        k = (h.reshape(-1, WIDTH) @ w["k"]).reshape(h.shape)
+        # A last column of ones adds up the weights, by which their sum is divided.
+        v = np.ones((*x.shape, WIDTH + 1), np.float32)
+        v[..., :-1] = (h.reshape(-1, WIDTH) @ (w["v"] @ w["out"])).reshape(h.shape)
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, -LARGEST, LARGEST, out=a), out=a)
+        a *= _VISIBLE[first:]
+        o = a @ v
+        z = late + o[..., :-1] / o[..., -1:]
+        scores = z.reshape(-1, WIDTH) @ w["class"] + w["bias"]
+        np.clip(scores, -LARGEST, LARGEST, out=scores)
+        chosen = scores[np.arange(len(scores)), y.ravel()]
+        return (chosen - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))).reshape(y.shape)
+
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross entropy of the next classes ``y``."""
         w = self.weights
@@ -92,16 +115,16 @@ def class_log_probabilities(model: Attention, ids: np.ndarray, bounds: np.ndarra
     counts = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE)), 0)
     text = np.repeat(np.arange(len(lengths)), counts)
     begin = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * STRIDE
-    for low in range(0, len(text), BATCH):
-        t, b = text[low : low + BATCH], begin[low : low + BATCH]
-        at = b[:, None] + np.arange(WINDOW)
-        inside = at < lengths[t][:, None]
-        target = np.where(inside, bounds[t][:, None] + at, 0)
-        before = np.where(at > 0, ids[np.maximum(target - 1, 0)], start)
-        p = model.forward(before)[-1]
-        scored = inside & ((b == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STRIDE))
-        chance = np.take_along_axis(p, classes[ids[target]][..., None], 2)[..., 0]
-        out[target[scored]] = np.log(np.maximum(chance[scored], 1e-30))
+    for windows, first in ((begin == 0, 0), (begin > 0, WINDOW - STRIDE)):
+        texts, begins = text[windows], begin[windows]
+        for low in range(0, len(texts), BATCH):
+            t, b = texts[low : low + BATCH], begins[low : low + BATCH]
+            at = b[:, None] + np.arange(WINDOW)
+            inside = at < lengths[t][:, None]
+            target = np.where(inside, bounds[t][:, None] + at, 0)
+            before = np.where(at > 0, ids[np.maximum(target - 1, 0)], start)
+            scored, target = inside[:, first:], target[:, first:]
+            out[target[scored]] = model.log_probabilities(before, classes[ids[target]], first)[scored]
     return out
 
 
