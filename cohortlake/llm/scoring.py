@@ -96,7 +96,7 @@ class LanguageModel:
     attention: Attention | None
     keys: np.ndarray
     counts: np.ndarray
-    #: Of all words, each distinct one counted once more.
+    #: Of the frequent words, each distinct one counted once more.
     total: float
 
     @property
@@ -156,8 +156,24 @@ def _sample_windows(docs: DataFrame, model: LanguageModel) -> np.ndarray:
                     out += [text[s : s + WINDOW + 1] for s in starts]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int32()))], ["ids"])
 
-    rows = chosen.mapInArrow(cut, "ids array<int>").collect()
-    return np.array([r["ids"] for r in rows], np.int32).reshape(-1, WINDOW + 1)
+    rows = chosen.mapInArrow(cut, "ids array<int>").toArrow().column("ids").combine_chunks()
+    return rows.flatten().to_numpy(zero_copy_only=False).astype(np.int32).reshape(-1, WINDOW + 1)
+
+
+def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and counts of the most frequent words, at most ``FREQUENT``.
+
+    Counts are put into narrow classes first, and only words of the highest classes leave their
+    tasks; a plain sort with a limit would have each task send that many words to the driver.
+    """
+    level = F.floor(F.log2("n") * 16)
+    levels = words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    fits = np.cumsum([r["words"] for r in levels]) <= FREQUENT
+    least = min((r["level"] for r, fit in zip(levels, fits) if fit), default=None)
+    found = words.where(level >= F.lit(least)).select("key", "n").toArrow()
+    keys, counts = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    order = np.argsort(keys)
+    return keys[order], counts[order]
 
 
 def _small_ids(texts: pa.Array, model: LanguageModel, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
@@ -178,8 +194,8 @@ def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
 
     pairs = stored(_count_pairs(words, docs.sparkSession.sparkContext.broadcast(definition)), "subword-pairs")
     counts = np.zeros(size)
-    for row in pairs.groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most the vocabulary
-        counts[row["id"]] = row["n"]
+    found = pairs.groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
+    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
     # Small ids: frequent subwords, then other ones inside words, other ones at their ends, and the end of a text.
     top = np.argsort(-counts, kind="stable")[:SUBWORDS]
     small = np.where(final, SUBWORDS + 1, SUBWORDS).astype(np.int32)
@@ -193,10 +209,8 @@ def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
     row[: len(top)][final[top]] = end
     row[SUBWORDS + 1] = end
 
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "n").collect()
-    keys = np.array([r["key"] for r in frequent], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys[order], np.array([r["n"] for r in frequent], np.int64)[order], float(max(1, sum(r["n"] + 1 for r in frequent))))
+    keys, known = _frequent_words(words)
+    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(max(1, (known + 1).sum())))
 
     windows = _sample_windows(docs, model)
     model.classes = group_by_company(windows, end + 1)
@@ -208,8 +222,8 @@ def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
     table = np.zeros((end + 1, end + 1))
     mapping = docs.sparkSession.createDataFrame([(-1, end), *((i, int(x)) for i, x in enumerate(small))], "id long, small int")
     before = mapping.withColumnsRenamed({"id": "before", "small": "small_before"})
-    for r in pairs.join(F.broadcast(before), "before").join(F.broadcast(mapping), "id").groupBy("small_before", "small").agg(F.sum("n").alias("n")).collect():
-        table[row[r["small_before"]], r["small"]] += r["n"]
+    found = pairs.join(F.broadcast(before), "before").join(F.broadcast(mapping), "id").groupBy("small_before", "small").agg(F.sum("n").alias("n")).toArrow()
+    np.add.at(table, (row[found.column("small_before").to_numpy()], found.column("small").to_numpy()), found.column("n").to_numpy())
     members = np.eye(CLASSES)[model.classes]
     total = table.sum(axis=0) + 0.5
     alone = total / (total @ members)[model.classes]

@@ -7,10 +7,11 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.llm import boilerplate, conversations, decontamination, language, merkle, mixing, near_duplicates, pages, scoring, sharding
+from cohortlake.llm import attention, boilerplate, conversations, decontamination, language, merkle, mixing, near_duplicates, pages, scoring, sharding
 from support import data_dir
 
 # Extra columns whose names the operators use themselves.
@@ -138,7 +139,7 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert {r["text"] for r in pages.extract_text(site).collect()} == {f"Page {i}" for i in range(20)}
 
 
-def test_baseline_scores_match_word_counts(docs):
+def test_baseline_scores_match_word_counts(docs, empty):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = {r["doc_id"]: r for r in scoring.score_documents(docs, F.col("doc_id") != 7, tokenizer).collect()}
     split = {i: [w.lower() for w in (t or "").split()] + [None] for i, t in TEXTS.items()}
@@ -148,3 +149,14 @@ def test_baseline_scores_match_word_counts(docs):
         expected = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert got[i]["base_score"] == pytest.approx(expected) and got[i]["score"] < 0
+    assert scoring.score_documents(empty, F.lit(True), tokenizer).count() == 0
+
+
+def test_window_scores_match_the_whole_forward_pass():
+    rng = np.random.default_rng(1)
+    classes = rng.integers(0, attention.CLASSES, 50)
+    model = attention.train(rng.integers(0, 50, (100, attention.WINDOW + 1)), classes, 50, steps=20)
+    x, y = rng.integers(0, 50, (7, attention.WINDOW)), rng.integers(0, attention.CLASSES, (7, attention.WINDOW))
+    expected = np.log(np.take_along_axis(model.forward(x)[-1], y[..., None], 2)[..., 0])
+    for first in (0, 8):
+        np.testing.assert_allclose(model.log_probabilities(x, y[:, first:], first), expected[:, first:], atol=1e-5)
