@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from cohortlake.llm.attention import CLASSES, WINDOW, Attention, class_log_probabilities, group_by_company, train
 from cohortlake.llm.language import held_out
 from cohortlake.llm.tables import identity, read, stored
-from cohortlake.llm.words import LOWER, SPACED, SYMBOLS, Spans, blocks, runs
+from cohortlake.llm.words import BLOCK_BYTES, LOWER, SPACED, SYMBOLS, Spans, blocks, runs
 
 #: Words whose counts every task holds.
 FREQUENT = 200_000
@@ -32,12 +32,14 @@ TRAINING_WINDOWS = 40_000
 SMOOTHING = 5.0
 #: Chance that the model takes a word whole instead of spelling it.
 WHOLE_WORDS = 0.4
-_CACHED = 400_000
+_CACHED = 200_000
+#: Bytes of text scored at once; scoring needs about 300 bytes of memory for each.
+_SCORED_BYTES = 1 << 18
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of lower-cased texts: bytes, word hashes, word starts and ends, and each text's first word."""
-    for data, offsets in blocks(texts):
+    for data, offsets in blocks(texts, size):
         starts, ends = runs(SPACED[data], offsets)
         yield LOWER[data], Spans(SYMBOLS[data]).hashes(starts, ends), starts, ends, np.searchsorted(starts, offsets)
 
@@ -178,7 +180,7 @@ def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _small_ids(texts: pa.Array, model: LanguageModel, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
     """Vocabulary ids of each block of texts, where each text begins, and the words they come from."""
-    for data, hashes, starts, ends, firsts in _words(texts):
+    for data, hashes, starts, ends, firsts in _words(texts, _SCORED_BYTES):
         ids, lengths = subwords.split(data, hashes, starts, ends)
         yield ids, np.append(0, np.cumsum(lengths))[firsts], (hashes, firsts, lengths)
 

@@ -106,12 +106,12 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return (np.frombuffer(data, np.uint8)[low:high] if high > low else np.empty(0, np.uint8)), at - low
 
 
-def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A column's texts as bytes and offsets, in blocks of about ``BLOCK_BYTES`` of whole texts."""
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A column's texts as bytes and offsets, in blocks of about ``size`` bytes of whole texts."""
     data, offsets = texts_of(column)
     low, rows = 0, len(offsets) - 1
     while low < rows:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         at = offsets[low : high + 1]
         yield data[at[0] : at[-1]], at - at[0]
         low = high
