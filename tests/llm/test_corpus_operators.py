@@ -62,6 +62,29 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty, 4, 80).count() == 0
 
 
+def test_borderline_links_in_a_large_group_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CENTRAL", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    random = np.random.default_rng(5)
+    texts = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(120)]
+        for at in random.choice(120, random.integers(2, 9), replace=False):
+            words[at] = f"edit{random.integers(4)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(117)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 10 < len(set(component)) < 390
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table, 4, 80).collect()}
+    assert [got[i] for i in range(len(texts))] == component
+
+
 def test_shared_lines_stay_once(docs, empty):
     got = {r["doc_id"]: r for r in boilerplate.remove_shared_lines(docs, 3).collect()}
     assert got[1]["text"] == TEXTS[1] and got[2]["text"] == "the cat sat on the mat"
