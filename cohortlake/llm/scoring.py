@@ -6,6 +6,7 @@ the others meet their counts in a join.  Subword counts follow from the word cou
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -98,7 +99,7 @@ class LanguageModel:
     attention: Attention | None
     keys: np.ndarray
     counts: np.ndarray
-    #: Of the frequent words, each distinct one counted once more.
+    #: Of all training words, each distinct one counted once more.
     total: float
 
     @property
@@ -185,8 +186,11 @@ def _small_ids(texts: pa.Array, model: LanguageModel, subwords: Subwords) -> Ite
         yield ids, np.append(0, np.cumsum(lengths))[firsts], (hashes, firsts, lengths)
 
 
-def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
-    """Learn from ``docs`` and their word counts; ``tokenizer`` is the path of a tokenizer file with word ends."""
+def fit(docs: DataFrame, words: DataFrame, total: int, tokenizer: str) -> LanguageModel:
+    """Learn from ``docs`` and their word counts, which add up to ``total`` with each distinct word counted once more.
+
+    ``tokenizer`` is the path of a tokenizer file with word ends.
+    """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     vocabulary = Tokenizer.from_str(definition).get_vocab()
@@ -212,7 +216,7 @@ def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
     row[SUBWORDS + 1] = end
 
     keys, known = _frequent_words(words)
-    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(max(1, (known + 1).sum())))
+    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(max(1, total)))
 
     windows = _sample_windows(docs, model)
     model.classes = group_by_company(windows, end + 1)
@@ -233,7 +237,7 @@ def fit(docs: DataFrame, words: DataFrame, tokenizer: str) -> LanguageModel:
     return model
 
 
-_SCORED = "struct<n_words: bigint, known: bigint, logs: double, rare: array<bigint>, score: double>"
+_SCORED = "struct<n_words: bigint, known: bigint, logs: double, rare: array<struct<key: bigint, spelled: double>>, score: double>"
 
 
 def _scorer(shared: Broadcast):
@@ -258,7 +262,7 @@ def _scorer(shared: Broadcast):
                     base = np.where(known, np.log10(model.counts[at] + 1.0), 0.0)
                 else:
                     known, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
-                # A word comes from the frequencies of whole words or from its subwords.
+                # A word comes from the frequencies of whole words or from its subwords; rare words get the former later.
                 sums = np.append(0.0, np.cumsum(logs, dtype=float))
                 begin = np.cumsum(lengths) - lengths + np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
                 spelled = sums[begin + lengths] - sums[begin] + np.log(1 - WHOLE_WORDS)
@@ -266,10 +270,13 @@ def _scorer(shared: Broadcast):
                 sums = np.append(0.0, np.cumsum(np.logaddexp(spelled, whole)))
                 scores = (sums[firsts[1:]] - sums[firsts[:-1]] + logs[bounds[1:] - 1]) / np.log(10)
                 for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
-                    rows.append((b - a, int(known[a:b].sum()), float(base[a:b].sum()), hashes[a:b][~known[a:b]].view(np.int64), float(scores[i])))
-            columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.float64()]
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n_words", "known", "logs", "rare", "score"])
+                    rare = ~known[a:b]
+                    rows.append((b - a, int(known[a:b].sum()), float(base[a:b].sum()), hashes[a:b][rare].view(np.int64), spelled[a:b][rare], float(scores[i])))
+            n_words, n_known, logs, keys, spellings, scores = list(zip(*rows)) or [[]] * 6
+            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            rare = pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0, t), *x])) for t, x in ((np.int64, keys), (np.float64, spellings))], ["key", "spelled"])
+            columns = [pa.array(n_words, pa.int64()), pa.array(n_known, pa.int64()), pa.array(logs, pa.float64()), pa.ListArray.from_arrays(ends, rare), pa.array(scores, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["n_words", "known", "logs", "rare", "score"])
 
     return F.arrow_udf(score, _SCORED).asNondeterministic()
 
@@ -288,14 +295,19 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame
     ends = training.count()
     sums = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = (sums["n"] or 0) + ends, sums["distinct"] + (ends > 0)
-    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, tokenizer))
+    whole = (sums["n"] or 0) + sums["distinct"]
+    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, whole, tokenizer))
 
     k1, k2 = identity(F.col("doc_id"), F.col("text"))
     scored = rows.select("doc_id", k1.alias("k1"), k2.alias("k2"), _scorer(model)("text").alias("s"))
     scored = stored(scored.select("doc_id", "k1", "k2", "s.*"), "scores")
     # Counts of rare words; a text that stands in several rows is looked up once.
-    rare = scored.dropDuplicates(["k1", "k2"]).select("k1", "k2", F.explode("rare").alias("key"))
-    found = rare.join(words.select("key", "n"), "key").groupBy("k1", "k2").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    rare = scored.dropDuplicates(["k1", "k2"]).select("k1", "k2", F.inline("rare"))
+    # How much likelier each word gets, as a logarithm, when it can also be taken whole.
+    gain = F.log(F.col("n") + 1) + F.lit(math.log(WHOLE_WORDS / max(1, whole))) - F.col("spelled")
+    gain = F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain)))
+    sums = [F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(gain / math.log(10)).alias("more_score")]
+    found = rare.join(words.select("key", "n"), "key").groupBy("k1", "k2").agg(*sums)
     tokens = F.col("n_words") + 1
     return scored.join(found, ["k1", "k2"], "left").select(
         "doc_id",
@@ -303,7 +315,7 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame
         (F.col("known") + F.coalesce("more", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + F.log10(F.lit(float(ends + 1))) - tokens * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

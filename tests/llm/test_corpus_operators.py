@@ -175,6 +175,14 @@ def test_baseline_scores_match_word_counts(docs, empty):
     assert scoring.score_documents(empty, F.lit(True), tokenizer).count() == 0
 
 
+def test_scores_count_rare_words_like_frequent_ones(docs, monkeypatch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    all_held = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, F.col("doc_id") != 7, tokenizer).collect()}
+    monkeypatch.setattr(scoring, "FREQUENT", 3)
+    joined = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, F.col("doc_id") != 7, tokenizer).collect()}
+    assert joined == pytest.approx(all_held, rel=1e-6)
+
+
 def test_window_scores_match_the_whole_forward_pass():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, attention.CLASSES, 50)
