@@ -103,6 +103,19 @@ def train(windows: np.ndarray, classes: np.ndarray, ids: int, steps: int = 1200)
     return model
 
 
+def refine(model: Attention, windows: np.ndarray, classes: np.ndarray, rate: float) -> Attention:
+    """A copy of the model that has learned from each of the windows once."""
+    weights = {name: w.copy() for name, w in model.weights.items()}
+    copy, second = Attention(weights), {name: np.zeros_like(w) for name, w in weights.items()}
+    order = np.random.default_rng(7).permutation(len(windows))
+    for step, low in enumerate(range(0, len(order), BATCH), 1):
+        chosen = windows[order[low : low + BATCH]]
+        for name, g in copy.gradients(chosen[:, :-1], classes[chosen[:, 1:]]).items():
+            second[name] += 0.01 * (g * g - second[name])
+            weights[name] -= (rate * min(1, step / 20) * g / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    return copy
+
+
 def class_log_probabilities(model: Attention, ids: np.ndarray, bounds: np.ndarray, start: int, classes: np.ndarray) -> np.ndarray:
     """Log probability of each subword's class given the subwords before it in its text.
 
@@ -128,13 +141,19 @@ def class_log_probabilities(model: Attention, ids: np.ndarray, bounds: np.ndarra
     return out
 
 
-def group_by_company(windows: np.ndarray, ids: int) -> np.ndarray:
-    """Put ids that stand near the same others into one of ``CLASSES`` classes."""
-    rng = np.random.default_rng(3)
-    near = np.zeros((ids, ids), np.float32)
+def company(windows: np.ndarray, ids: int) -> np.ndarray:
+    """How often each id stands up to three places before each other one."""
+    near = np.zeros(ids * ids, np.int64)
     for gap in (1, 2, 3):
-        np.add.at(near, (windows[:, gap:], windows[:, :-gap]), 1)
-        np.add.at(near, (windows[:, :-gap], windows[:, gap:]), 1)
+        near += np.bincount((windows[:, :-gap].astype(np.int64) * ids + windows[:, gap:]).ravel(), minlength=ids * ids)
+    return near.reshape(ids, ids)
+
+
+def group_by_company(near: np.ndarray) -> np.ndarray:
+    """Put ids that stand near the same others, as counted by :func:`company`, into one of ``CLASSES`` classes."""
+    rng = np.random.default_rng(3)
+    ids = len(near)
+    near = (near + near.T).astype(np.float32)
     seen = near.sum(axis=1, keepdims=True) + 1
     near = np.sqrt(near / seen) - np.sqrt(seen.T / seen.sum())
     mixed = near @ rng.normal(size=(ids, 40)).astype(np.float32)

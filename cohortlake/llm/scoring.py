@@ -1,7 +1,8 @@
 """Scoring documents with a self-attention language model, beside a unigram baseline.
 
 Word counts come from the whole training corpus: the most frequent words are sent to every task, and
-the others meet their counts in a join.  Subword counts follow from the word counts.
+the others meet their counts in a join.  Subword counts follow from the word counts.  The attention
+model learns from every window of the training corpus, in the tasks that read it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlake.llm.attention import CLASSES, WINDOW, Attention, class_log_probabilities, group_by_company, train
+from cohortlake.llm.attention import CLASSES, WINDOW, Attention, class_log_probabilities, company, group_by_company, refine, train
 from cohortlake.llm.language import held_out
 from cohortlake.llm.tables import identity, read, stored
 from cohortlake.llm.words import BLOCK_BYTES, LOWER, SPACED, SYMBOLS, Spans, blocks, runs
@@ -27,8 +28,10 @@ from cohortlake.llm.words import BLOCK_BYTES, LOWER, SPACED, SYMBOLS, Spans, blo
 FREQUENT = 200_000
 #: Subwords that the attention model tells apart; the others count as "other" to it.
 SUBWORDS = 1000
-#: Windows of text that it is trained on, at most.
-TRAINING_WINDOWS = 40_000
+#: Windows of text that its training begins with; all others follow.
+FIRST_WINDOWS = 40_000
+#: Parts of the training text after which the tasks' weights are averaged.
+ROUNDS = 4
 #: Subwords of its class that a subword's own followers are smoothed with.
 SMOOTHING = 5.0
 #: Chance that the model takes a word whole instead of spelling it.
@@ -141,26 +144,103 @@ def _count_pairs(words: DataFrame, definition: Broadcast) -> DataFrame:
     return words.select("word", "n").mapInArrow(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n"))
 
 
-def _sample_windows(docs: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Up to about ``TRAINING_WINDOWS`` windows of small ids, at most 20 from a text."""
-    share = min(1.0, TRAINING_WINDOWS / 20 / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+def _windows(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """All texts as windows of small ids: ``part, n, ids``, where ``ids`` has the ``n`` windows of some texts.
+
+    Each subword, and the end of each text, is foretold in a window.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, subwords = shared.value, Subwords(shared.value.definition)
+        model, subwords, part = shared.value, Subwords(shared.value.definition), 0
         for batch in batches:
-            out = []
             for ids, bounds, _ in _small_ids(batch.column(0), model, subwords):
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    text = np.concatenate([[model.end], model.small[ids[a:b]] if b > a else [], np.full(WINDOW, model.end)]).astype(np.int32)
-                    starts = np.arange(0, max(1, b - a - WINDOW + 2), WINDOW)
-                    starts = starts[np.linspace(0, len(starts) - 1, min(20, len(starts))).astype(int)]
-                    out += [text[s : s + WINDOW + 1] for s in starts]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int32()))], ["ids"])
+                small = np.append(model.small[ids], model.end).astype(np.int16)
+                lengths = np.diff(bounds) + 1
+                counts = -(-lengths // WINDOW)
+                text = np.repeat(np.arange(len(lengths)), counts)
+                begin = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * WINDOW
+                # The last window of a long text begins earlier, so it's full.
+                begin = np.minimum(begin, np.maximum(lengths[text] - WINDOW, 0))
+                at = begin[:, None] + np.arange(-1, WINDOW)
+                inside = (at >= 0) & (at < lengths[text][:, None] - 1)
+                out = small[np.where(inside, bounds[text][:, None] + at, len(small) - 1)]
+                part = (part + 1) % ROUNDS
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(out)]), pa.array([out.tobytes()], pa.binary())], ["part", "n", "ids"])
+
+    return docs.select("text").mapInArrow(cut, "part long, n long, ids binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for ids in batch.column("ids"):
+            yield np.frombuffer(ids.as_buffer(), np.int16).reshape(-1, WINDOW + 1)
+
+
+def _sample(windows: DataFrame) -> np.ndarray:
+    """About ``FIRST_WINDOWS`` windows, evenly from all texts."""
+    every = max(1, -(-(windows.agg(F.sum("n")).first()[0] or 0) // FIRST_WINDOWS))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skip = 0
+        for rows in _unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([rows[skip::every].tobytes()], pa.binary())], ["ids"])
+            skip = (skip - len(rows)) % every
+
+    found = windows.select("ids").mapInArrow(choose, "ids binary").toArrow().column("ids")
+    return np.frombuffer(b"".join(found.to_pylist()), np.int16).reshape(-1, WINDOW + 1)
 
-    rows = chosen.mapInArrow(cut, "ids array<int>").toArrow().column("ids").combine_chunks()
-    return rows.flatten().to_numpy(zero_copy_only=False).astype(np.int32).reshape(-1, WINDOW + 1)
+
+def _company(windows: DataFrame, ids: int) -> np.ndarray:
+    """The counts of :func:`company` over all windows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near = np.zeros((ids, ids), np.int64)
+        for rows in _unpacked(batches):
+            near += company(rows, ids)
+        one, two = np.nonzero(near)
+        yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array(near[one, two])], ["one", "two", "n"])
+
+    found = windows.select("ids").mapInArrow(count, "one long, two long, n long").groupBy("one", "two").agg(F.sum("n").alias("n")).toArrow()
+    near = np.zeros((ids, ids), np.int64)
+    near[found.column("one").to_numpy(), found.column("two").to_numpy()] = found.column("n").to_numpy()
+    return near
+
+
+def _learn(windows: DataFrame, start: Attention, classes: np.ndarray) -> Attention:
+    """Refine a model with every window.
+
+    In each round the tasks learn from their shares of a part of the windows, beginning with the
+    same weights, and the mean of what they reach, by windows, begins the next round.
+    """
+    names, shapes = list(start.weights), [w.shape for w in start.weights.values()]
+    cuts = np.cumsum([w.size for w in start.weights.values()])[:-1]
+    model = start
+    for part in range(ROUNDS):
+        shared = windows.sparkSession.sparkContext.broadcast((model, classes))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared, rate: float = 0.002 * (1 - part / ROUNDS)) -> Iterator[pa.RecordBatch]:
+            (own, classes), n = shared.value, 0
+            for rows in _unpacked(batches):
+                own, n = refine(own, rows, classes, rate), n + len(rows)
+            if n:
+                flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float) * n
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()], pa.binary())], ["n", "sums"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, sums = 0, 0.0
+            for batch in batches:
+                n += sum(batch.column("n").to_pylist())
+                sums = sums + sum(np.frombuffer(x) for x in batch.column("sums").to_pylist())
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([sums.tobytes()], pa.binary())], ["n", "sums"])
+
+        learned = windows.where(F.col("part") == part).select("ids").mapInArrow(learn, "n long, sums binary")
+        found = learned.repartition(8).mapInArrow(add, "n long, sums binary").collect()
+        if found:
+            mean = sum(np.frombuffer(r["sums"]) for r in found) / sum(r["n"] for r in found)
+            model = Attention({name: w.reshape(shape).astype(np.float32) for name, shape, w in zip(names, shapes, np.split(mean, cuts))})
+    return model
 
 
 def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -218,12 +298,12 @@ def fit(docs: DataFrame, words: DataFrame, total: int, tokenizer: str) -> Langua
     keys, known = _frequent_words(words)
     model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(max(1, total)))
 
-    windows = _sample_windows(docs, model)
-    model.classes = group_by_company(windows, end + 1)
+    windows = stored(_windows(docs, model), "training-windows")
+    model.classes = group_by_company(_company(windows, end + 1))
     # The end of a text has a class of its own, so only the attention model foretells it.
     model.classes[model.classes == CLASSES - 1] = 0
     model.classes[end] = CLASSES - 1
-    model.attention = train(windows, model.classes, end + 1)
+    model.attention = _learn(windows, train(_sample(windows), model.classes, end + 1), model.classes)
 
     table = np.zeros((end + 1, end + 1))
     mapping = docs.sparkSession.createDataFrame([(-1, end), *((i, int(x)) for i, x in enumerate(small))], "id long, small int")

@@ -183,6 +183,20 @@ def test_scores_count_rare_words_like_frequent_ones(docs, monkeypatch):
     assert joined == pytest.approx(all_held, rel=1e-6)
 
 
+def test_attention_learns_from_all_training_text(docs, monkeypatch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    learned = []
+    refine, unpacked = scoring._learn, scoring._unpacked
+    monkeypatch.setattr(scoring, "train", lambda windows, classes, ids: attention.train(windows, classes, ids, steps=5))
+    monkeypatch.setattr(scoring, "_learn", lambda windows, start, classes: learned.append((windows, start, refine(windows, start, classes))) or learned[0][2])
+    scoring.score_documents(docs, F.lit(True), tokenizer)
+    windows, start, model = learned[0]
+    ids = np.concatenate(list(unpacked(windows.toArrow().to_batches())))
+    # The long text alone has far more than 20 windows.
+    assert len(ids) == windows.agg(F.sum("n")).first()[0] > 60_000 / attention.WINDOW
+    assert any((model.weights[name] != w).any() for name, w in start.weights.items())
+
+
 def test_window_scores_match_the_whole_forward_pass():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, attention.CLASSES, 50)
