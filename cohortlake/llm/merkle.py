@@ -1,8 +1,9 @@
 """Merkle-tree fingerprints of documents, which tell equality and locate edits.
 
-A text is cut into paragraphs, these are gathered into sections, and the root hashes the sections.
-Cuts depend only on the characters just before them and grow rarer through the text, so an edit
-changes the branches it touches and a fingerprint's length grows with the logarithm of the text's.
+A text is cut into paragraphs, which are its lines, these are gathered into sections, and the root
+hashes the sections.  Long lines are cut into several paragraphs, and so are lines near the start of
+a text, as a short text has few.  Cuts depend only on the characters just before them, so an edit
+changes the branches it touches, and it is located as closely late in a text as in its middle.
 
 A fingerprint reads ``root|section:paragraph,paragraph|section:...``; each hash is written in hex,
 and a paragraph's eight digits are followed by its length in bytes, in hex too.
@@ -24,32 +25,35 @@ from cohortlake.llm.words import mix
 
 #: Bytes that decide about a cut.
 CONTEXT = 8
-#: Paragraphs make up about this part of the text before them.
-PARAGRAPH_SHARE = 12
-#: Bits that a section's end needs beyond those of a paragraph's end: four paragraphs on average.
-SECTION_BITS = 2
-
-_FIXED = np.unique((64 * 1.15 ** np.arange(180)).astype(np.int64))
+#: Lines are cut into pieces of about this part of the text before them ...
+PIECE_SHARE = 12
+#: ... but of no more words than this on average.
+PIECE_WORDS = 128
+#: Paragraphs in a section, on average.
+SECTION = 4
 
 
 def _cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where paragraphs end, and which of these ends close a section too."""
     n = len(data)
-    blank = (data <= 0x20) | (data >= 0xC0)
-    at = np.flatnonzero(blank[1:]) + 1
+    # A paragraph keeps the line breaks that follow it; further cuts stand before blanks and letters beyond ASCII.
+    line = (data[:-1] == 0x0A) & (data[1:] != 0x0A)
+    blank = ((data <= 0x20) & (data != 0x0A) & (data != 0x0D) | (data >= 0xC0))[1:]
+    at = np.flatnonzero(line | blank) + 1
     context = np.zeros(len(at), np.uint64)
     for back in range(1, CONTEXT + 1):
         context = context * np.uint64(257) + data[np.maximum(at - back, 0)]
     context = mix(context + np.uint64(1))
-    spacing = np.log2(np.maximum(at / (6 * PARAGRAPH_SHARE), 1)).astype(np.uint64)
-    ends = context & ((np.uint64(1) << spacing) - np.uint64(1)) == 0
-    section = context & ((np.uint64(1) << (spacing + np.uint64(SECTION_BITS))) - np.uint64(1)) == 0
+    spacing = np.log2(np.clip(at / (6 * PIECE_SHARE), 1, PIECE_WORDS)).astype(np.uint64)
+    ends = line[at - 1] | (context & ((np.uint64(1) << spacing) - np.uint64(1)) == 0)
+    section = (context >> np.uint64(40)) % np.uint64(SECTION) == 0
     ends, closes = np.append(at[ends], n), np.append(section[ends], True)
-    # Repetitive or unspaced text may have no cut for long; there, fixed places serve.
+    # Repetitive or unspaced text may have no cut for long; there, even steps serve.
     starts = np.append(0, ends[:-1])
-    extra = [_FIXED[(_FIXED > a) & (_FIXED < b)] for a, b in zip(starts, ends) if b - a > 64 + a / 4] if (ends - starts > 64 + starts / 4).any() else []
-    if extra:
-        ends, closes = np.concatenate([ends, *extra]), np.concatenate([closes, np.zeros(sum(map(len, extra)), bool)])
+    long = np.flatnonzero(ends - starts > 64 + np.minimum(starts // 4, 24 * PIECE_WORDS))
+    if len(long):
+        extra = [np.arange(a + (step := 64 + min(a // 4, 6 * PIECE_WORDS)), b, step) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+        ends, closes = np.concatenate([ends, *extra]), np.concatenate([closes, *(np.arange(1, len(x) + 1) % SECTION == 0 for x in extra)])
         order = np.argsort(ends, kind="stable")
         ends, closes = ends[order], closes[order]
     return ends, closes

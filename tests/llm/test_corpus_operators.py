@@ -120,7 +120,7 @@ def test_fingerprints_tell_equality_and_locate_edits(docs, empty):
     assert marks[1] == marks[2] and len(set(marks.values())) == len({t or "" for t in TEXTS.values()})
     edited = LONG[:150_000] + "EDIT" + LONG[150_004:]
     spans = merkle.edited_spans(marks[6], merkle.fingerprint(edited))
-    assert spans and all(a < 150_004 + 40_000 and b > 150_000 - 40_000 for a, b in spans) and any(a <= 150_000 < b for a, b in spans)
+    assert spans and all(a < 150_004 + 4_000 and b > 150_000 - 4_000 for a, b in spans) and any(a <= 150_000 < b for a, b in spans)
     order = sorted([1, *TEXTS])
     rows = {r["doc_id"]: r for r in merkle.compare_with_edits(docs).collect()}
     for one, two in zip(order[1:], [*order[2:], order[0]]):
@@ -130,6 +130,17 @@ def test_fingerprints_tell_equality_and_locate_edits(docs, empty):
     assert merkle.compare_with_edits(empty).count() == 0
 
 
+def test_edits_late_in_a_long_text_are_located_by_line():
+    lines = [f"line {i} " + " ".join(f"w{i * k % 991}" for k in range(1, 40)) + "\n" for i in range(3000)]
+    edited = [line.replace("line", "LINE") if i % 100 == 50 else line for i, line in enumerate(lines)]
+    old, new = merkle.fingerprint("".join(lines)), merkle.fingerprint("".join(edited))
+    assert merkle.likeness(old, new) > 0.98
+    starts = np.cumsum([0, *map(len, edited)])
+    spans = merkle.edited_spans(old, new)
+    assert [int(np.searchsorted(starts, a, "right")) - 1 for a, _ in spans] == list(range(50, 3000, 100))
+    assert all(b <= starts[i + 1] for i, (_, b) in zip(range(50, 3000, 100), spans))
+
+
 def test_language_of_unseen_documents(spark, docs, empty):
     table = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     model = language.train(table.where(~language.held_out(4, 2)), 20_000, 50_000)
