@@ -105,11 +105,39 @@ def mixing_rates(posteriors: DataFrame, weights: list[float]) -> DataFrame:
 DOMAINS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 
 
-def domain_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rates that mix ``DOMAINS``, learned from a table of ``doc_id``, ``quality`` and ``toxic``."""
+#: Documents that are toxic with at least this probability are left out of a mixed corpus.
+TOXIC = 0.5
+
+
+def _posteriors(docs: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The probabilities of ``DOMAINS`` for ``rows``, learned from the labelled ones of ``docs``."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
-    return mixing_rates(domain_posteriors(docs, labelled, list(DOMAINS), max_labelled=20_000), list(DOMAINS.values()))
+    return domain_posteriors(rows, labelled, list(DOMAINS), max_labelled=20_000)
+
+
+def domain_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rates that mix ``DOMAINS``, learned from a table of ``doc_id``, ``quality`` and ``toxic``."""
+    return mixing_rates(_posteriors(docs, docs, labels), list(DOMAINS.values()))
+
+
+def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without toxic ones, repeated until good and poor text have their shares of the tokens.
+
+    Every other document stays at least once.  For that, it counts fully as good or poor, whichever is
+    likelier, and the rates are scaled so that the least is 1.  A hash of ``doc_id`` decides whether
+    the fraction of a rate gives one more copy.
+    """
+    # The whole row takes the place of its id, so rows need no join to get their rates.
+    found = _posteriors(docs, docs.select(F.struct("*").alias("doc_id"), "text"), labels)
+    good, poor, toxic = (F.col("p")[i] for i in range(3))
+    sides = F.array((good >= poor).cast("double"), (good < poor).cast("double"))
+    rates = mixing_rates(found.where(toxic < TOXIC).withColumn("p", sides), [DOMAINS["good"], DOMAINS["poor"]])
+    least = rates.where("n_tokens > 0").agg(F.min("rate")).first()[0] or 1.0
+    rate = F.greatest(F.col("rate") / least, F.lit(1.0))
+    more = F.pmod(F.xxhash64("doc_id.doc_id"), F.lit(1_000_000)) < (rate - F.floor(rate)) * 1_000_000
+    copies = F.sequence(F.lit(1), (F.floor(rate) + more.cast("int")).cast("int"))
+    return rates.select("doc_id", F.explode(copies)).select("doc_id.*")
 
 
 def document_mixing_rates(spark: SparkSession, root: str) -> DataFrame:

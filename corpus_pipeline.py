@@ -14,8 +14,6 @@ from cohortlake.llm.tables import read, stored
 
 #: Texts whose best language is less certain than this are rejected.
 LEAST_CERTAIN = 0.5
-#: Mixing only thins the corpus here: documents it would use less often than this are left out.
-LEAST_RATE = 0.25
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -48,9 +46,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a mix of mostly good, some poor and no toxic text has use for."""
-    rates = mixing.domain_rates(docs, read(spark, sf_dir, "labels"))
-    return _with_ids(docs, rates.where(F.col("rate") >= LEAST_RATE))
+    """Mostly good, some poor and no toxic text; documents are repeated where their kind is too rare."""
+    return mixing.mixed_documents(docs, read(spark, sf_dir, "labels"))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

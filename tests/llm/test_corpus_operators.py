@@ -160,6 +160,18 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixing_rates(rates.drop("rate").where("false"), [0.5, 0.5]).count() == 0
 
 
+def test_mixed_documents_keep_clean_text_and_meet_the_targets(spark):
+    # Made-up texts: 60 % poor, a tenth toxic.
+    kinds = ["poor"] * 6 + ["good"] * 3 + ["toxic"]
+    rows = [(i, " ".join(f"{kinds[i % 10]}{i * k % 7}" for k in range(1, 21)), "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, p string")
+    labels = spark.createDataFrame([(i, int(kinds[i % 10] == "good"), int(kinds[i % 10] == "toxic")) for i in range(300)], "doc_id long, quality int, toxic int")
+    mixed = mixing.mixed_documents(docs, labels)
+    got = Counter(r["doc_id"] for r in mixed.collect())
+    assert mixed.columns == docs.columns and set(got) == {i for i in range(600) if kinds[i % 10] != "toxic"}
+    assert sum(n for i, n in got.items() if kinds[i % 10] == "poor") / sum(got.values()) == pytest.approx(0.1, abs=0.005)
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     html = (
         "<html><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class='cookie-notice'>Accept</div><article><h1>Title &amp; more</h1>"
