@@ -36,10 +36,10 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skipped", "article", "children", "texts")
+    __slots__ = ("tag", "path", "skipped", "article", "judged", "children", "texts")
 
-    def __init__(self, tag: str, path: str, skipped: bool, article: bool):
-        self.tag, self.path, self.skipped, self.article = tag, path, skipped, article
+    def __init__(self, tag: str, path: str, skipped: bool, article: bool, judged: bool):
+        self.tag, self.path, self.skipped, self.article, self.judged = tag, path, skipped, article, judged
         self.children: list[str] = []
         self.texts: list[str] = []
 
@@ -53,7 +53,7 @@ class Page(HTMLParser):
     def __init__(self, html: str, noise: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.noise = noise
-        self.open = [_Element("", "", False, False)]
+        self.open = [_Element("", "", False, False, True)]
         self.blocks: list[tuple[str, bool]] = []
         self.nodes: list[tuple[str, str, str]] = []
         self.block: list[str] = []
@@ -74,8 +74,7 @@ class Page(HTMLParser):
         done = self.open.pop()
         above = self.open[-1]
         above.texts += done.texts
-        # Plain text blocks of an article differ in number from page to page; they aren't judged.
-        if not (done.article and "." not in done.path.rpartition("/")[2]):
+        if done.judged:
             self.nodes.append((done.path, " ".join(done.children), " ".join(done.texts)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,10 +95,14 @@ class Page(HTMLParser):
         if not inline:
             self._break()
         above.children.append(tag)
-        article = above.article or tag in ("article", "main") or given.get("role") == "main"
-        path = f"{above.path}/{tag}" + "".join(f".{c}" for c in sorted(set((given.get("class") or "").split())))
-        skipped = above.skipped or cut and tag not in ("html", "body", "article", "main") or tag in SKIPPED or tag == "header" and not above.article or path in self.noise
-        self.open.append(_Element(tag, path, skipped, article))
+        main = tag in ("article", "main") or given.get("role") == "main"
+        article = above.article or main
+        classes = sorted(set((given.get("class") or "").split()))
+        path = f"{above.path}/{tag}" + "".join(f".{c}" for c in classes)
+        # Plain text blocks of an article differ in number from page to page; like the article itself, they aren't judged.
+        judged = not main and (not article or bool(classes))
+        skipped = above.skipped or cut and tag not in ("html", "body", "article", "main") or tag in SKIPPED or tag == "header" and not above.article or judged and path in self.noise
+        self.open.append(_Element(tag, path, skipped, article, judged))
 
     def _close_implied(self, tag: str) -> None:
         """End what a start tag ends without an end tag: a paragraph, or the list item or cell before."""
@@ -131,14 +134,21 @@ class Page(HTMLParser):
 
 def _style_nodes(pages: pa.Array) -> pa.Array:
     hashed = lambda text: xxhash.xxh3_64_intdigest(text) - (1 << 63)
-    rows = [[{"node": p, "layout": hashed(a), "content": hashed(b)} for p, a, b in set(Page(html or "").nodes)] for html in pages.to_pylist()]
-    return pa.array(rows, pa.list_(pa.struct([("node", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])))
+    rows = []
+    for html in pages.to_pylist():
+        page = Page(html or "")
+        rows.append({"text": hashed(page.text()), "nodes": [{"node": p, "layout": hashed(a), "content": hashed(b)} for p, a, b in sorted(set(page.nodes))]})
+    return pa.array(rows, pa.struct([("text", pa.int64()), ("nodes", pa.list_(pa.struct([("node", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])))]))
 
 
 def site_noise(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the paths of its unimportant branches, as ``noise``."""
-    nodes = F.arrow_udf(_style_nodes, "array<struct<node: string, layout: bigint, content: bigint>>")
-    seen = pages.select("host", F.explode(nodes("html")).alias("x")).select("host", "x.node", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("x.layout").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("x.content").alias("value")))).alias("v"))
+    """For each ``host`` the paths of its unimportant branches, as ``noise``.
+
+    Pages of a host with the same text count once, so copies of a page don't make its content look unimportant.
+    """
+    nodes = F.arrow_udf(_style_nodes, "struct<text: bigint, nodes: array<struct<node: string, layout: bigint, content: bigint>>>")
+    distinct = pages.select("host", nodes("html").alias("page")).groupBy("host", "page.text").agg(F.min("page.nodes").alias("nodes"))
+    seen = distinct.select("host", F.explode("nodes").alias("x")).select("host", "x.node", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("x.layout").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("x.content").alias("value")))).alias("v"))
     # Counts meet by value first, so the pages of a large host don't meet in one task.
     counts = seen.groupBy("host", "node", "v").agg(F.count("*").alias("n"))
     entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))

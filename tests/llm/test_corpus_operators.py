@@ -185,6 +185,12 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert {r["text"] for r in pages.extract_text(site).collect()} == {f"Page {i}" for i in range(20)}
 
 
+def test_articles_with_classes_stay_on_sites_full_of_copies(spark):
+    html = "<body><div class=top>Same</div><div class=page><article class=post><div class=body>Page {}</div></article></div>"
+    site = spark.createDataFrame([(i, "http://c.example/", html.format(max(i, 80))) for i in range(100)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in pages.extract_text(site).collect()} == {i: f"Page {max(i, 80)}" for i in range(100)}
+
+
 def test_baseline_scores_match_word_counts(docs, empty):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got = {r["doc_id"]: r for r in scoring.score_documents(docs, F.col("doc_id") != 7, tokenizer).collect()}
