@@ -4,7 +4,8 @@ A phrase can only be frequent if every part of it is.  The frequent words and pa
 taken as a guess of the frequent ones.  One pass over the corpus counts what the guess allows, which
 includes the phrases just outside it: all words, pairs of guessed words, and triples of guessed pairs.
 If some of those turn out frequent, the guess was too small, and another pass counts the phrases that
-this opens up, until no new ones are left.  The result is exact, whatever the sample.
+this opens up, until no new ones are left.  These passes tell phrases apart by hashes alone; a last
+one counts the frequent ones by their words.  The result is exact, whatever the sample.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from cohortlake.llm.words import LOWER, SYMBOLS, Spans, blocks, mix, runs
 
 #: Part of the documents that the first guess comes from, 1 in this many.
 SAMPLED = 4
-#: Size of the bitmaps of hashed phrases sent to every task.  More bits only save work, since a
-#: phrase let through by mistake is counted exactly and found rare.
+#: Size of a bitmap of hashed phrases sent to every task.  More bits only save work, since a phrase
+#: let through by mistake is counted exactly and found rare.
 BITS = 1 << 26
 #: Text counted at once, in bytes.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Ranges that a language's phrases are first ranked in, so no task has to order all of them.
 RANGES = 64
 
@@ -38,8 +39,47 @@ _BETWEEN_PIECES[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _IN_WORDS = ~(_BETWEEN_WORDS | _BETWEEN_PIECES)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-#: Bitmaps of the words and of the pairs that may be frequent.
-Guess = tuple[np.ndarray, np.ndarray]
+
+class _Block:
+    """The phrases of one to three words in consecutive texts of a language.
+
+    ``keys[size]`` has a hash for the phrase that begins with each word, whose last two bits are the
+    size, and ``whole[size]`` tells which of them lie within one piece of text.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, salt: np.ndarray):
+        self.data = data
+        self.starts, self.ends = runs(_IN_WORDS[data], offsets)
+        hashes = Spans(SYMBOLS[data]).hashes(self.starts, self.ends) ^ salt
+        piece = np.cumsum(_BETWEEN_PIECES[data])[self.starts] + np.searchsorted(offsets, self.starts, "right")
+        near = piece[:-1] == piece[1:]
+        pairs = mix(hashes[:-1] * _STEP + hashes[1:])
+        triples = mix(pairs[:-1] * _STEP + hashes[2:]) if len(pairs) else pairs
+        self.keys = [None, *(h & ~np.uint64(3) | np.uint64(size) for size, h in enumerate((hashes, pairs, triples), 1))]
+        self.whole = [None, np.ones(len(hashes), bool), near, near[:-1] & near[1:]]
+
+    def spell(self, first: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that begin with the words ``first``, joined by one blank each."""
+        words = first[:, None] + np.arange(size)
+        lengths = (self.ends - self.starts + 1)[words]  # with a blank after each word
+        flat = lengths.ravel()
+        after = np.cumsum(flat)
+        at = np.arange(flat.sum()) + np.repeat(self.starts[words].ravel() - after + flat, flat)
+        out = LOWER[self.data[np.minimum(at, len(self.data) - 1)]]
+        out[after - 1] = 0x20
+        # The blank after the last word of each phrase is left out.
+        out = np.delete(out, after[size - 1 :: size] - 1)
+        offsets = np.append(0, np.cumsum(lengths.sum(axis=1) - 1)).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in pc.unique(langs).to_pylist():
+            salt = mix(np.array([zlib.crc32(lang.encode())], np.uint64))
+            for data, offsets in blocks(batch.column("text").filter(pc.equal(langs, lang)), BLOCK_BYTES):
+                yield lang, _Block(data, offsets, salt)
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -47,84 +87,61 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, size: int) -> pa.Array:
-    """The phrases of ``size`` words that begin with the words ``first``, joined by one blank each."""
-    lengths = ends - starts + 1  # with a blank after each word
-    total = np.append(0, np.cumsum(lengths))
-    begin = total[first]
-    width = total[first + size] - begin - 1
-    words = np.repeat(np.arange(size)[None], len(first), 0) + first[:, None]
-    sizes = lengths[words].ravel()
-    at = np.arange(sizes.sum()) + np.repeat(starts[words].ravel() - np.cumsum(sizes) + sizes, sizes)
-    out = LOWER[data[np.minimum(at, len(data) - 1)]]
-    out[np.cumsum(sizes) - 1] = 0x20
-    # The blank after the last word of each phrase is left out.
-    out = np.delete(out, np.cumsum(sizes)[size - 1 :: size] - 1)
-    offsets = np.append(0, np.cumsum(width)).astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
-
-
-def _count(docs: DataFrame, guess: Guess | None, earlier: list[Guess]) -> DataFrame:
-    """How often each phrase stands in ``docs``: ``lang, size, phrase, key, n``.
-
-    Without a ``guess`` all words and pairs are counted; else pairs of words and triples of pairs
-    that it has, and that no ``earlier`` guess had, and at first all words.  The row of size 0 has the
-    number of all words of a language.
+def _count(docs: DataFrame, guesses: list[np.ndarray]) -> DataFrame:
+    """How often phrases stand in ``docs``, by their hash: ``key, n``.
+
+    Counts the pairs of words and triples of pairs that the last of the ``guesses`` has together and
+    none before had, and in the first pass all words.  Without a guess it counts all words and pairs.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((guess, earlier))
+    shared = docs.sparkSession.sparkContext.broadcast(guesses)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        guess, earlier = shared.value
-
-        def wanted(keys: np.ndarray, level: int) -> np.ndarray:
-            """Which places have two neighbours among ``keys`` that are to be counted together."""
-            known = _has(guess[level], keys)
-            both = known[:-1] & known[1:]
-            for other in earlier:
-                known = _has(other[level], keys)
-                both &= ~(known[:-1] & known[1:])
-            return both
-
-        def rows(lang: str, size: int, keys: np.ndarray, at: np.ndarray, place: tuple) -> pa.RecordBatch:
-            keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-            columns = [pa.repeat(lang, len(keys)), pa.repeat(pa.scalar(size, pa.int32()), len(keys)), _phrases(*place, at[first], size), pa.array(keys.view(np.int64)), pa.array(n)]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "key", "n"])
-
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in pc.unique(langs).to_pylist():
-                salt = mix(np.array([zlib.crc32(lang.encode())], np.uint64))
-                for data, offsets in blocks(batch.column("text").filter(pc.equal(langs, lang)), BLOCK_BYTES):
-                    starts, ends = runs(_IN_WORDS[data], offsets)
-                    if not len(starts):
-                        continue
-                    place = (data, starts, ends)
-                    words = Spans(SYMBOLS[data]).hashes(starts, ends) ^ salt
-                    piece = np.cumsum(_BETWEEN_PIECES[data])[starts] + np.searchsorted(offsets, starts, "right")
-                    near = piece[:-1] == piece[1:]
-                    pairs = mix(words[:-1] * _STEP + words[1:])
-                    if not earlier:
-                        yield rows(lang, 1, words, np.arange(len(words)), place)
-                        yield pa.RecordBatch.from_pydict({"lang": [lang], "size": pa.array([0], pa.int32()), "phrase": [""], "key": [0], "n": [len(words)]})
-                    yield rows(lang, 2, pairs, np.flatnonzero(near if guess is None else near & wanted(words, 0)), place)
-                    if guess is not None and len(pairs) > 1:
-                        triples = mix(pairs[:-1] * _STEP + words[2:])
-                        yield rows(lang, 3, triples, np.flatnonzero(near[:-1] & near[1:] & wanted(pairs, 1)), place)
-
-    found = docs.mapInArrow(count, "lang string, size int, phrase string, key long, n long")
-    return found.groupBy("lang", "size", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
-
-
-def _guess(counts: DataFrame) -> Guess:
-    """The words and pairs of a table of counts as bitmaps; at most ``BITS`` bits each reach the driver."""
+        *earlier, guess = shared.value or [None]
+        for _, block in _blocks(batches):
+            found = [] if earlier else [block.keys[1]]
+            if guess is None:
+                found.append(block.keys[2][block.whole[2]])
+            else:
+                for size in (2, 3):
+                    wanted = block.whole[size].copy()
+                    for bits in (guess, *earlier):
+                        known = _has(bits, block.keys[size - 1])
+                        both = known[:-1] & known[1:]
+                        wanted &= both if bits is guess else ~both
+                    found.append(block.keys[size][wanted])
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _spell(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """How often the phrases of a bitmap stand in ``docs``: ``lang, size, phrase, n``, and all words as size 0."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, block in _blocks(batches):
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "size": pa.array([0], pa.int32()), "phrase": [""], "n": [len(block.starts)]})
+            for size in (1, 2, 3):
+                at = np.flatnonzero(block.whole[size] & _has(shared.value, block.keys[size]))
+                _, first, n = np.unique(block.keys[size][at], return_index=True, return_counts=True)
+                columns = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(size, pa.int32()), len(n)), block.spell(at[first], size), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+
+    found = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
+    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for each ``key``; at most ``BITS`` bits reach the driver."""
     at = F.col("key").bitwiseAND(BITS - 1) + 1
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")
-    bitmaps = np.zeros((2, BITS // 8), np.uint8)
-    for row in counts.where("size IN (1, 2)").groupBy("size", F.bitmap_bucket_number(at).alias("bucket")).agg(bits).collect():
+    bits = keys.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    bitmap = np.zeros(BITS // 8, np.uint8)
+    for row in bits.collect():
         part = np.frombuffer(row["bits"], np.uint8)
         begin = (row["bucket"] - 1) * len(part)
-        bitmaps[row["size"] - 1, begin : begin + len(part)] = part[: BITS // 8 - begin]
-    return bitmaps[0], bitmaps[1]
+        bitmap[begin : begin + len(part)] = part[: len(bitmap) - begin]
+    return bitmap
 
 
 def frequent_phrases(docs: DataFrame, min_count: int) -> DataFrame:
@@ -134,17 +151,17 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> DataFrame:
     ``docs`` has ``text`` and ``lang``, neither of them null.
     """
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
-    guess = _guess(_count(sample, None, []).where(F.col("n") >= max(1, min_count // SAMPLED)))
-    earlier: list[Guess] = []
+    guesses = [_bitmap(_count(sample, []).where(F.col("n") >= max(1, min_count // SAMPLED)))]
     found: DataFrame | None = None
     while True:
-        counted = stored(_count(docs, guess, earlier).where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrase-counts")
+        counted = stored(_count(docs, guesses).where(F.col("n") >= min_count).select("key"), "frequent-phrases")
         found = counted if found is None else found.union(counted)
-        true = _guess(found)
-        if not any((new & ~old).any() for new, old in zip(true, guess)):
-            return found.select("lang", "size", "phrase", "n")
-        earlier.append(guess)
-        guess = true
+        # Triples open up nothing further.
+        true = _bitmap(found.where(F.col("key").bitwiseAND(3) < 3))
+        if not (true & ~guesses[-1]).any():
+            break
+        guesses.append(true)
+    return stored(_spell(docs, _bitmap(found)).where((F.col("n") >= min_count) | (F.col("size") == 0)), "phrase-counts")
 
 
 def cut_score(a: Column, left: Column, right: Column) -> Column:
