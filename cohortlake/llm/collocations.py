@@ -27,8 +27,9 @@ SAMPLED = 4
 #: Size of a bitmap of hashed phrases sent to every task.  More bits only save work, since a phrase
 #: let through by mistake is counted exactly and found rare.
 BITS = 1 << 26
-#: Text counted at once, in bytes.
-BLOCK_BYTES = 1 << 21
+#: Text counted at once, in bytes and in rows; bounds a worker's memory.
+BLOCK_BYTES = 1 << 19
+BLOCK_ROWS = 1000
 #: Ranges that a language's phrases are first ranked in, so no task has to order all of them.
 RANGES = 64
 
@@ -74,11 +75,11 @@ class _Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
-    for batch in batches:
-        langs = batch.column("lang")
+    for part in (batch.slice(row, BLOCK_ROWS) for batch in batches for row in range(0, batch.num_rows, BLOCK_ROWS)):
+        langs = part.column("lang")
         for lang in pc.unique(langs).to_pylist():
             salt = mix(np.array([zlib.crc32(lang.encode())], np.uint64))
-            for data, offsets in blocks(batch.column("text").filter(pc.equal(langs, lang)), BLOCK_BYTES):
+            for data, offsets in blocks(part.column("text").filter(pc.equal(langs, lang)), BLOCK_BYTES):
                 yield lang, _Block(data, offsets, salt)
 
 
