@@ -26,9 +26,9 @@ READ_TYPE = "decimal(18,2)"
 # (decimal(18,2) / decimal(4,1) is decimal(24,7)).
 CENTS_DIVISOR = Decimal("100.0")
 
-# A well-formed cleaned text: optional sign, at most 16 integer digits and an
+# A well-formed cleaned text: optional sign, at most 16 integer digits after leading zeros and an
 # optional fraction, with blanks allowed around it.
-WELL_FORMED_PATTERN = r"^\s*[+-]?[0-9]{1,16}(\.[0-9]+)?\s*\z"
+WELL_FORMED_PATTERN = r"^\s*[+-]?0*[0-9]{1,16}(\.[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def amount_is_malformed(text: Column | str) -> Column:
     """True when a non-NULL pay text cannot be read by the cleaning rule.
 
     Empty or all-blank texts, letters, several commas and 17 or more integer
-    digits are malformed; NULL is not (it is simply missing).
+    digits after leading zeros are malformed; NULL is not (it is simply missing).
     """
     cleaned = clean_amount_text(text)
     return _col(text).isNotNull() & ~cleaned.rlike(WELL_FORMED_PATTERN)

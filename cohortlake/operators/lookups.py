@@ -1,12 +1,10 @@
 """Dictionary lookups: add labels to fact rows by code.
 
 Dictionaries (occupations, the long-format codebook) are small and do not grow
-with the fact table, so joins against them should be broadcast hash joins: the
+with the fact table.  Spark's size estimates choose a broadcast for them, so the
 fact table is never shuffled and a hot code (one occupation may hold a tenth of
-all links) costs nothing extra.  A broadcast is only requested after the
-dictionary's row count has been checked against a bound; above it the join is
-left to Spark's planner, where adaptive execution splits skewed partitions of
-the fact side of the left join.
+all links) costs nothing extra.  A dictionary that is too large for that meets a
+shuffle join, where adaptive execution splits skewed partitions of the facts.
 
 Matching is exact (case, blanks, leading zeros and Unicode form count) and NULL
 matches nothing.  All joins are left joins, so no fact row is lost; repeated
@@ -20,30 +18,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dictionary side is broadcast to every executor.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (one cheap count job over a small table).
-
-    A filter or projection of ``df`` is bounded by the same count, so one check
-    can serve several joins against parts of one dictionary.
-    """
-    return df.count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, checked: bool | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
-
-    ``checked`` passes the result of an earlier :func:`fits_broadcast` on ``df``
-    or on a table ``df`` is filtered from.  A side above the bound is returned
-    unhinted, so the planner falls back to a shuffle join.
-    """
-    small = fits_broadcast(df, max_rows) if checked is None else checked
-    return F.broadcast(df) if small else df
-
-
 def lookup(
     facts: DataFrame,
     dictionary: DataFrame,
@@ -51,7 +25,6 @@ def lookup(
     on: str,
     labels: Mapping[str, str],
     dictionary_key: str | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``dictionary`` on ``facts[on] == dictionary[dictionary_key]``.
 
@@ -62,7 +35,6 @@ def lookup(
     side = dictionary.select(
         F.col(key).alias("__lookup_key"), *[F.col(src).alias(dst) for dst, src in labels.items()]
     ).where(F.col("__lookup_key").isNotNull())
-    side = bounded_broadcast(side, max_broadcast_rows)
     return facts.join(side, facts[on] == side["__lookup_key"], "left").drop("__lookup_key")
 
 
@@ -91,21 +63,17 @@ def decode(
     scope_col: str = "nome_coluna",
     key_col: str = "chave",
     label_col: str = "valor",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add the label of ``column``'s code from a long-format codebook.
 
     Only codebook rows whose ``scope_col`` equals ``column`` can match; the
     scope is applied to the codebook before the left join, which is the same
     as putting it in the join condition, so unmatched facts are kept.
-    ``code`` overrides the fact column holding the code (default ``column``);
-    ``broadcast`` passes an earlier size check of the codebook.
+    ``code`` overrides the fact column holding the code (default ``column``).
     """
     side = codebook_entries(
         codebook, column, scope_col=scope_col, key_col=key_col, label_col=label_col, output=output
     ).where(F.col("__lookup_key").isNotNull())
-    side = bounded_broadcast(side, max_broadcast_rows, checked=broadcast)
     fact_code = facts[code] if isinstance(code, str) else (code if code is not None else facts[column])
     return facts.join(side, fact_code == side["__lookup_key"], "left").drop("__lookup_key")
 
@@ -116,12 +84,10 @@ def decode_many(
     columns: Sequence[str],
     *,
     suffix: str = "_descricao",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     **names: str,
 ) -> DataFrame:
-    """Decode several coded columns, adding ``column + suffix`` for each (one size check in all)."""
-    small = fits_broadcast(codebook, max_broadcast_rows)
+    """Decode several coded columns, adding ``column + suffix`` for each."""
     out = facts
     for column in columns:
-        out = decode(out, codebook, column=column, output=column + suffix, broadcast=small, **names)
+        out = decode(out, codebook, column=column, output=column + suffix, **names)
     return out

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.amounts import amount_format, amount_is_malformed
 from cohortlake.functions.text import normal_form
-from cohortlake.operators.lookups import bounded_broadcast
 
 
 def collapse_copies(
@@ -38,10 +37,10 @@ def redeliveries(
 ) -> DataFrame:
     """Values of ``cols`` found in at least two distinct files, with file count and first/last arrival.
 
-    Two aggregations: first per (value, file), which collapses repeats inside a
-    file map-side, then per value over its files.
+    Rows move once, dealt out by their values; counting per file and then per
+    value needs no further shuffle.
     """
-    per_file = rows.groupBy(*cols, file_col).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
+    per_file = rows.repartition(*cols).groupBy(*cols, file_col).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
     per_value = per_file.groupBy(*cols).agg(
         F.count(F.lit(1)).alias(files), F.min("__first").alias(first), F.max("__last").alias(last)
     )
@@ -114,7 +113,7 @@ def unmatched_codes(usage: DataFrame, known: DataFrame) -> DataFrame:
 
     Returns (coluna, codigo, linhas, anos) with anos the distinct non-NULL years.
     """
-    known = bounded_broadcast(known.select("coluna", "codigo").distinct())
+    known = known.select("coluna", "codigo").distinct()
     missing = usage.join(known, ["coluna", "codigo"], "left_anti")
     return missing.groupBy("coluna", "codigo").agg(
         F.sum("linhas").alias("linhas"), F.count_distinct("ano").alias("anos")

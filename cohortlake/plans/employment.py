@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.amounts import parse_amount
 from cohortlake.functions.cohort import code_cohort, exact_mean, ratio
 from cohortlake.operators.kpis import KpiNames, cohort_kpis
-from cohortlake.operators.lookups import decode, fits_broadcast, lookup
+from cohortlake.operators.lookups import decode, lookup
 from cohortlake.sources.files import read_table
 
 LINKS, OCCUPATIONS, CODEBOOK = "vinculos", "ocupacoes", "dicionario"
@@ -173,17 +173,14 @@ def enrich_links(
         *[c for c in extra if c not in LINK_COLUMNS],
         *[parse_amount(src).alias(dst) for dst, src in PAY_COLUMNS.items()],
     )
-    small_codebook = fits_broadcast(codebook)
     joined = lookup(
         parsed,
         occupations,
         on="cbo_2002",
         labels={"ocupacao_descricao": "descricao_atividade", "cbo_grande_area": "descricao_grande_area"},
     )
-    joined = decode(joined, codebook, column="tipo_deficiencia", output="deficiencia_descricao",
-                    broadcast=small_codebook)
-    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
-                    broadcast=small_codebook)
+    joined = decode(joined, codebook, column="tipo_deficiencia", output="deficiencia_descricao")
+    joined = decode(joined, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao")
     return joined.select(
         "ano",
         "sigla_uf",
@@ -277,13 +274,11 @@ def fan_out(
     kept, but its repeats multiply rows), the education label and any
     ``decode_extra`` (code column → output label) are added.
     """
-    small_codebook = fits_broadcast(codebook)
     out = lookup(per_code, occupations, on="cbo_2002", labels={k: OCCUPATION_LABELS[k] for k in occupation_labels})
-    out = decode(out, codebook, column="tipo_deficiencia", output="__d", broadcast=small_codebook)
-    out = decode(out, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao",
-                 broadcast=small_codebook)
+    out = decode(out, codebook, column="tipo_deficiencia", output="__d")
+    out = decode(out, codebook, column="grau_instrucao_apos_2005", output="instrucao_descricao")
     for column, output in (decode_extra or {}).items():
-        out = decode(out, codebook, column=column, output=output, broadcast=small_codebook)
+        out = decode(out, codebook, column=column, output=output)
     return out.drop("__d")
 
 
@@ -400,7 +395,7 @@ def sql_decimal_mean(expr: str, scale_in: int, precision_out: int, *, where: str
     )
 
 
-SQL_PAY_WELL_FORMED = r"regexp_full_match(translate({c}, ',.', '.'), '\s*[+-]?[0-9]{{1,16}}(\.[0-9]+)?\s*')"
+SQL_PAY_WELL_FORMED = r"regexp_full_match(translate({c}, ',.', '.'), '\s*[+-]?0*[0-9]{{1,16}}(\.[0-9]+)?\s*')"
 
 
 def sql_pay(c: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.times import utc_timestamp
 from cohortlake.operators import quality as q
-from cohortlake.operators.lookups import bounded_broadcast, decode_many
+from cohortlake.operators.lookups import decode_many
 from cohortlake.plans import employment as emp
 from cohortlake.sources.tables import Lake
 
@@ -170,8 +170,7 @@ def enrichment_row_audit(spark: SparkSession, root: str) -> DataFrame:
     links, occupations, codebook = emp.read_inputs(spark, root)
 
     def matches(entries: DataFrame, name: str) -> DataFrame:
-        per_key = entries.groupBy("__k").agg(F.count(F.lit(1)).alias(name))
-        return bounded_broadcast(per_key)
+        return entries.groupBy("__k").agg(F.count(F.lit(1)).alias(name))
 
     occ = matches(occupations.select(F.col("cbo_2002").alias("__k")), "__n_occ")
     dis = matches(

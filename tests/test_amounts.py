@@ -23,6 +23,8 @@ CASES = [
     ("240050", Decimal("2400.5")),
     (" 1500 ", Decimal("15")),
     ("1234567890123456", Decimal("12345678901234.56")),
+    ("00000000000000001", Decimal("0.01")),
+    ("-000000000000000000012,5", Decimal("-0.125")),
     (None, None),
 ]
 MALFORMED = ["", "   ", "abc", "NA", "n/d", "-", "R$", "1,2,3", "0,00,0", "12345678901234567"]
