@@ -84,7 +84,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(BITS - 1)
+    at = keys & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 

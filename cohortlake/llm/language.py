@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.tables import read
+from cohortlake.llm.tables import read, share_of_rows
 from cohortlake.llm.words import Spans, blocks, mix, runs
 
 LONGEST_GRAM = 4
@@ -69,8 +69,7 @@ def train(docs: DataFrame, max_documents: int, max_entries: int) -> LanguageMode
     table is.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = share_of_rows(labelled, "text", max_documents / max(1, labelled.count()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +87,7 @@ def train(docs: DataFrame, max_documents: int, max_entries: int) -> LanguageMode
                         )
 
     counts = chosen.mapInArrow(count, "lang string, kind long, key long, n long").groupBy("kind", "key", "lang").agg(F.sum("n").alias("n"))
-    tables = counts.groupBy("kind", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
-    tables = tables.where("n > 1").persist()
+    tables = counts.groupBy("kind", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n")).persist()
     found = [tables.where(F.col("kind") == k).orderBy(F.desc("n"), "key").limit(max_entries).collect() for k in range(LONGEST_GRAM + 1)]
     tables.unpersist()
 

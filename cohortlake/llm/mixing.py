@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.tables import read, stored
+from cohortlake.llm.tables import read, share_of_rows, stored
 
 FEATURES = 1 << 16
 #: Documents whose probabilities agree when rounded to this part of one get the same rate.
@@ -37,8 +37,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     """
     label = reduce(lambda out, i: F.when(F.col("domain") == domains[i], float(i)).otherwise(out), range(len(domains)), F.lit(None).cast("double"))
     labelled = labelled.select("text", label.alias("label")).where("label IS NOT NULL")
-    share = min(1.0, max_labelled / max(1, labelled.count()))
-    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = share_of_rows(labelled, "text", max_labelled / max(1, labelled.count()))
     features = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     sample = features.transform(labelled.select("label", _words().alias("words"))).select("label", "features").persist()
     present = sorted(int(r["label"]) for r in sample.select("label").distinct().collect())

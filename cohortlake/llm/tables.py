@@ -31,3 +31,8 @@ def identity(*columns: Column) -> tuple[Column, Column]:
     """Two 64-bit hashes that together stand for the values of ``columns``, nulls included."""
     parts = [x for c in columns for x in (c.isNull(), c)]
     return F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)
+
+
+def share_of_rows(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """About this share of the rows, chosen by a hash of ``column``; however small, it isn't rounded to none."""
+    return rows if share >= 1 else rows.where(F.xxhash64(column) < F.lit(round((share - 0.5) * 2**64)))
