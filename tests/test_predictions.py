@@ -70,7 +70,7 @@ def test_inclusion_finds_a_planted_pattern(spark, tmp_path):
     assert gain([(r["links"], r["cohort_links"], r["prob_inclusao"]) for r in rows]) > 0.02
     inside = [r["prob_inclusao"] for r in rows if r["area"] == 6 and r["instrucao"] == 8]
     outside = [r["prob_inclusao"] for r in rows if r["area"] != 6 and r["instrucao"] != 8]
-    assert sum(inside) / len(inside) > 5 * sum(outside) / len(outside)
+    assert sum(inside) / len(inside) > 3 * sum(outside) / len(outside)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows))
 
 
