@@ -32,6 +32,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` as one product of flat matrices, which is faster than one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], -1)
+
+
 @dataclass
 class Attention:
     """Predicts the class of the next subword; id ``start`` stands before a text."""
@@ -41,11 +46,13 @@ class Attention:
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
         h = w["embed"][x] + w["place"]
-        q, k, v = h @ w["q"], h @ w["k"], h @ w["v"]
-        a = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK)
+        q, k, v = (_times(h, w[name]) for name in ("q", "k", "v"))
+        a = q @ k.transpose(0, 2, 1)
+        a *= np.float32(WIDTH**-0.5)
+        a = _softmax(a + _MASK)
         o = a @ v
-        z = h + o @ w["out"]
-        return h, q, k, v, a, o, z, _softmax(z @ w["class"] + w["bias"])
+        z = h + _times(o, w["out"])
+        return h, q, k, v, a, o, z, _softmax(_times(z, w["class"]) + w["bias"])
 
     def log_probabilities(self, x: np.ndarray, y: np.ndarray, first: int) -> np.ndarray:
         """Of the classes ``y`` that follow the places from ``first`` on; the places before only give context."""
@@ -73,15 +80,20 @@ class Attention:
         h, q, k, v, a, o, z, p = self.forward(x)
         np.put_along_axis(p, y[..., None], np.take_along_axis(p, y[..., None], 2) - 1, 2)
         p /= y.size
-        across = lambda left, right: np.tensordot(left, right, ((0, 1), (0, 1)))
-        dz = p @ w["class"].T
-        do = dz @ w["out"].T
+        across = lambda left, right: left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+        dz = _times(p, w["class"].T)
+        do = _times(dz, w["out"].T)
         da, dv = do @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ do
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) * np.float32(WIDTH**-0.5)
+        da *= a
+        ds = da - a * da.sum(axis=-1, keepdims=True)
+        ds *= np.float32(WIDTH**-0.5)
         dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        dh = dz + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
+        dh = dz + _times(dq, w["q"].T) + _times(dk, w["k"].T) + _times(dv, w["v"].T)
+        # Places with the same id stand together, so their gradients add up in runs.
+        order = np.argsort(x, axis=None, kind="stable")
+        ids, first = np.unique(x.ravel()[order], return_index=True)
         embed = np.zeros_like(w["embed"])
-        np.add.at(embed, x, dh)
+        embed[ids] = np.add.reduceat(dh.reshape(-1, WIDTH)[order], first)
         return {"embed": embed, "place": dh.sum(axis=0), "q": across(h, dq), "k": across(h, dk), "v": across(h, dv), "out": across(o, dz), "class": across(z, p), "bias": p.sum(axis=(0, 1))}
 
 

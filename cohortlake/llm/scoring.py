@@ -102,8 +102,14 @@ class LanguageModel:
     attention: Attention | None
     keys: np.ndarray
     counts: np.ndarray
-    #: Of all training words, each distinct one counted once more.
+    #: Of all training words and ends of texts, each distinct one counted once more.
     total: float
+    ends: float
+    #: Vocabulary ids that end a word or a part of it that punctuation ends.
+    final: np.ndarray
+    #: Log probabilities that a word goes on after such an id, or is over.
+    goes_on: float = 0.0
+    over: float = 0.0
 
     @property
     def end(self) -> int:
@@ -263,11 +269,13 @@ def _small_ids(texts: pa.Array, model: LanguageModel, subwords: Subwords) -> Ite
     """Vocabulary ids of each block of texts, where each text begins, and the words they come from."""
     for data, hashes, starts, ends, firsts in _words(texts, _SCORED_BYTES):
         ids, lengths = subwords.split(data, hashes, starts, ends)
-        yield ids, np.append(0, np.cumsum(lengths))[firsts], (hashes, firsts, lengths)
+        yield ids, np.append(0, np.cumsum(lengths))[firsts], (hashes, firsts, lengths, ends - starts)
 
 
-def fit(docs: DataFrame, words: DataFrame, total: int, tokenizer: str) -> LanguageModel:
-    """Learn from ``docs`` and their word counts, which add up to ``total`` with each distinct word counted once more.
+def fit(docs: DataFrame, words: DataFrame, total: int, ends: int, tokenizer: str) -> LanguageModel:
+    """Learn from ``docs`` and their word counts.
+
+    ``total`` counts all words and ``ends`` of texts, and each distinct one once more.
 
     ``tokenizer`` is the path of a tokenizer file with word ends.
     """
@@ -296,7 +304,11 @@ def fit(docs: DataFrame, words: DataFrame, total: int, tokenizer: str) -> Langua
     row[SUBWORDS + 1] = end
 
     keys, known = _frequent_words(words)
-    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(max(1, total)))
+    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(total), float(ends), final)
+    inside = pairs.where("before >= 0").groupBy("before").agg(F.sum("n").alias("n")).toArrow()
+    followed = inside.column("n").to_numpy()[final[inside.column("before").to_numpy()]].sum()
+    share = (followed + 1) / (counts[final].sum() + 2)
+    model.goes_on, model.over = math.log(share), math.log1p(-share)
 
     windows = stored(_windows(docs, model), "training-windows")
     model.classes = group_by_company(_company(windows, end + 1))
@@ -317,48 +329,66 @@ def fit(docs: DataFrame, words: DataFrame, total: int, tokenizer: str) -> Langua
     return model
 
 
-_SCORED = "struct<n_words: bigint, known: bigint, logs: double, rare: array<struct<key: bigint, spelled: double>>, score: double>"
+_SCORED = "k1 long, k2 long, n_words long, known long, logs double, rare array<struct<key: bigint, spelled: double>>, score double"
+
 
+def _score(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """Score the ``text`` of rows with ``doc_id, k1, k2``; words that the model doesn't hold are listed in ``rare``."""
 
-def _scorer(shared: Broadcast):
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         subwords = Subwords(model.definition)
-        end = model.end
-        for column in texts:
-            rows = []
-            for ids, bounds, (hashes, firsts, lengths) in _small_ids(column, model, subwords):
-                # Each text gets its end as one more subword.
-                small = np.insert(model.small[ids], bounds[1:], end)
-                inner = np.insert(model.inner[ids], bounds[1:], 0.0)
-                bounds = bounds + np.arange(len(bounds))
-                before = np.append(end, small[:-1])[: len(small)]
-                before[bounds[:-1]] = end
-                logs = class_log_probabilities(model.attention, small, bounds, end, model.classes)
-                logs = logs + inner + np.where(small == end, 0.0, model.within[model.row[before], small])
-                if len(model.keys):
-                    at = np.minimum(np.searchsorted(model.keys, hashes), len(model.keys) - 1)
-                    known = model.keys[at] == hashes
-                    base = np.where(known, np.log10(model.counts[at] + 1.0), 0.0)
-                else:
-                    known, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
-                # A word comes from the frequencies of whole words or from its subwords; rare words get the former later.
-                sums = np.append(0.0, np.cumsum(logs, dtype=float))
-                begin = np.cumsum(lengths) - lengths + np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-                spelled = sums[begin + lengths] - sums[begin] + np.log(1 - WHOLE_WORDS)
-                whole = np.where(known, np.log(WHOLE_WORDS) + base * np.log(10) - np.log(model.total), -np.inf)
-                sums = np.append(0.0, np.cumsum(np.logaddexp(spelled, whole)))
-                scores = (sums[firsts[1:]] - sums[firsts[:-1]] + logs[bounds[1:] - 1]) / np.log(10)
-                for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):
-                    rare = ~known[a:b]
-                    rows.append((b - a, int(known[a:b].sum()), float(base[a:b].sum()), hashes[a:b][rare].view(np.int64), spelled[a:b][rare], float(scores[i])))
-            n_words, n_known, logs, keys, spellings, scores = list(zip(*rows)) or [[]] * 6
-            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            rare = pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0, t), *x])) for t, x in ((np.int64, keys), (np.float64, spellings))], ["key", "spelled"])
-            columns = [pa.array(n_words, pa.int64()), pa.array(n_known, pa.int64()), pa.array(logs, pa.float64()), pa.ListArray.from_arrays(ends, rare), pa.array(scores, pa.float64())]
-            yield pa.StructArray.from_arrays(columns, ["n_words", "known", "logs", "rare", "score"])
-
-    return F.arrow_udf(score, _SCORED).asNondeterministic()
+        for batch in batches:
+            row = 0
+            for block in _small_ids(batch.column("text"), model, subwords):
+                found = _score_block(model, *block)
+                part = batch.slice(row, len(found[0]))
+                row += part.num_rows
+                columns = [part.column(name) for name in ("doc_id", "k1", "k2")] + found
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "k1", "k2", "n_words", "known", "logs", "rare", "score"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "k1", "k2", "text").mapInArrow(score, f"doc_id {kind}, {_SCORED}")
+
+
+def _score_block(model: LanguageModel, ids: np.ndarray, bounds: np.ndarray, words: tuple) -> list[pa.Array]:
+    hashes, firsts, lengths, sizes = words
+    end = model.end
+    # Whether the word goes on is told after each id that could be its last.
+    last = np.zeros(len(ids) + 1, bool)
+    last[np.cumsum(lengths) - 1] = True
+    inner = model.inner[ids] + np.where(last[:-1], model.over, np.where(model.final[ids], model.goes_on, 0.0))
+    # Each text gets its end as one more subword.
+    small = np.insert(model.small[ids], bounds[1:], end)
+    inner = np.insert(inner, bounds[1:], 0.0)
+    bounds = bounds + np.arange(len(bounds))
+    before = np.append(end, small[:-1])[: len(small)]
+    before[bounds[:-1]] = end
+    logs = class_log_probabilities(model.attention, small, bounds, end, model.classes)
+    logs = logs + inner + np.where(small == end, 0.0, model.within[model.row[before], small])
+    if len(model.keys):
+        at = np.minimum(np.searchsorted(model.keys, hashes), len(model.keys) - 1)
+        known = model.keys[at] == hashes
+        base = np.where(known, np.log10(model.counts[at] + 1.0), 0.0)
+    else:
+        known, base = np.zeros(len(hashes), bool), np.zeros(len(hashes))
+    # A word comes from the frequencies of whole words or from its subwords; rare words get the former later.
+    sums = np.append(0.0, np.cumsum(logs, dtype=float))
+    begin = np.cumsum(lengths) - lengths + np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    spelled = sums[begin + lengths] - sums[begin] + np.log(1 - WHOLE_WORDS)
+    # Words of odd white space have no subwords; each of their bytes is one of 256.
+    spelled = np.where(lengths > 0, spelled, np.log(1 - WHOLE_WORDS) - sizes * np.log(256))
+    whole = np.where(known, np.log(WHOLE_WORDS) + base * np.log(10) - np.log(model.total), -np.inf)
+    sums = np.append(0.0, np.cumsum(np.logaddexp(spelled, whole)))
+    over = np.logaddexp(logs[bounds[1:] - 1] + np.log(1 - WHOLE_WORDS), np.log(WHOLE_WORDS * (model.ends + 1) / model.total))
+    scores = (sums[firsts[1:]] - sums[firsts[:-1]] + over) / np.log(10)
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values))[firsts])
+
+    rare = pa.StructArray.from_arrays([pa.array(hashes[~known].view(np.int64)), pa.array(spelled[~known])], ["key", "spelled"])
+    starts = np.append(0, np.cumsum(~known))[firsts].astype(np.int32)
+    return [pa.array(np.diff(firsts)), pa.array(by_text(known)), pa.array(by_text(base)), pa.ListArray.from_arrays(pa.array(starts), rare), pa.array(scores)]
 
 
 def score_documents(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
@@ -375,16 +405,15 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame
     ends = training.count()
     sums = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = (sums["n"] or 0) + ends, sums["distinct"] + (ends > 0)
-    whole = (sums["n"] or 0) + sums["distinct"]
-    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, whole, tokenizer))
+    whole = (sums["n"] or 0) + sums["distinct"] + ends + 1
+    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, whole, ends, tokenizer))
 
     k1, k2 = identity(F.col("doc_id"), F.col("text"))
-    scored = rows.select("doc_id", k1.alias("k1"), k2.alias("k2"), _scorer(model)("text").alias("s"))
-    scored = stored(scored.select("doc_id", "k1", "k2", "s.*"), "scores")
+    scored = stored(_score(rows.withColumns({"k1": k1, "k2": k2}), model), "scores")
     # Counts of rare words; a text that stands in several rows is looked up once.
     rare = scored.dropDuplicates(["k1", "k2"]).select("k1", "k2", F.inline("rare"))
     # How much likelier each word gets, as a logarithm, when it can also be taken whole.
-    gain = F.log(F.col("n") + 1) + F.lit(math.log(WHOLE_WORDS / max(1, whole))) - F.col("spelled")
+    gain = F.log(F.col("n") + 1) + F.lit(math.log(WHOLE_WORDS / whole)) - F.col("spelled")
     gain = F.greatest(gain, F.lit(0.0)) + F.log1p(F.exp(-F.abs(gain)))
     sums = [F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(gain / math.log(10)).alias("more_score")]
     found = rare.join(words.select("key", "n"), "key").groupBy("k1", "k2").agg(*sums)

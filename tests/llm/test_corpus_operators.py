@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 from collections import Counter
@@ -204,6 +205,17 @@ def test_baseline_scores_match_word_counts(docs, empty):
     assert scoring.score_documents(empty, F.lit(True), tokenizer).count() == 0
 
 
+def test_probabilities_of_a_small_language_add_up_to_one_at_most(spark):
+    """Made-up training texts are empty or a word; all texts of up to four of these words are scored."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    training = ["", "the", "the", "the,"] * 30
+    texts = [" ".join(words) for n in range(5) for words in itertools.product(["the", ",", "the,"], repeat=n)]
+    rows = spark.createDataFrame(list(enumerate([*training, *texts])), "doc_id long, text string")
+    scores = scoring.score_documents(rows, F.col("doc_id") < len(training), tokenizer).where(F.col("doc_id") >= len(training))
+    total = sum(10 ** r["score"] for r in scores.collect())
+    assert 0.8 < total <= 1
+
+
 def test_scores_count_rare_words_like_frequent_ones(docs, monkeypatch):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     all_held = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, F.col("doc_id") != 7, tokenizer).collect()}
