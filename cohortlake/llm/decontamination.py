@@ -191,7 +191,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     A span is copied if it is covered by runs of ``window`` words that stand in the text of an item;
     an item with fewer words counts as a whole.  Words are runs of ASCII letters, digits and
     characters outside ASCII, with A-Z lower-cased.  A null text has no words, and an item without
-    words or an empty table of items matches nothing.  Items sharing an ``item_id`` count as one.
+    words or an empty table of items matches nothing.  Items sharing an ``item_id`` count as one.  A column named ``found`` is replaced.
     """
     found: Column | None = None
     for block in _passes(items):

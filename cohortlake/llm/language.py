@@ -124,7 +124,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the probability of the best language among those learned, all equally likely
     beforehand.  A text that is null or has no letter gets ``und`` and 0; so does every text if
-    nothing was learned.  Equal scores go to the language first in the alphabet.
+    nothing was learned.  A column named ``language`` is replaced.  Repeated rows get the same language,
+    and an empty table gives no rows.  Equal scores go to the language first in the alphabet.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -9,6 +9,7 @@ that say themselves that they are menus, adverts and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,7 +27,8 @@ LEAST_PAGES = 10
 SKIPPED = frozenset("aside button datalist dialog footer form head iframe input label menu nav noscript object script select style svg template textarea title".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class, id and role that name a branch outside the article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Parts of class and role, and whole ids, that name a branch outside the article.
 NAMES = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disclaimer "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond search share sharing sidebar "
@@ -35,27 +37,33 @@ NAMES = frozenset(
 _WORD = re.compile(r"[a-z]+")
 
 
+def _hash(*parts: int | str) -> int:
+    """A signed 64-bit hash, so that paths and contents of deep trees take no more room than others."""
+    return xxhash.xxh3_64_intdigest(repr(parts)) - (1 << 63)
+
+
 class _Element:
-    __slots__ = ("tag", "path", "skipped", "article", "judged", "children", "texts")
+    __slots__ = ("tag", "path", "skipped", "article", "judged", "layout", "content")
 
-    def __init__(self, tag: str, path: str, skipped: bool, article: bool, judged: bool):
+    def __init__(self, tag: str, path: int, skipped: bool, article: bool, judged: bool):
         self.tag, self.path, self.skipped, self.article, self.judged = tag, path, skipped, article, judged
-        self.children: list[str] = []
-        self.texts: list[str] = []
+        self.layout = self.content = 0
 
 
 class Page(HTMLParser):
     """Reads a page into ``blocks`` (text, whether in the article) and ``nodes`` of the style tree.
 
-    ``noise`` lists the paths of branches to cut.
+    Nodes are hashes of an element's path, of the tags in it, and of its text.  ``noise`` lists the
+    paths of branches to cut.
     """
 
-    def __init__(self, html: str, noise: frozenset[str] = frozenset()):
+    def __init__(self, html: str, noise: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.noise = noise
-        self.open = [_Element("", "", False, False, True)]
+        self.open = [_Element("", 0, False, False, True)]
+        self.tags: Counter[str] = Counter()
         self.blocks: list[tuple[str, bool]] = []
-        self.nodes: list[tuple[str, str, str]] = []
+        self.nodes: list[tuple[int, int, int]] = []
         self.block: list[str] = []
         self.feed(html)
         self.close()
@@ -70,39 +78,44 @@ class Page(HTMLParser):
             self.blocks.append((text, self.open[-1].article))
 
     def _end(self) -> None:
-        self._break()
+        if self.open[-1].tag not in INLINE:
+            self._break()
         done = self.open.pop()
+        self.tags[done.tag] -= 1
         above = self.open[-1]
-        above.texts += done.texts
+        if done.content:
+            above.content = _hash(above.content, done.content)
         if done.judged:
-            self.nodes.append((done.path, " ".join(done.children), " ".join(done.texts)))
+            self.nodes.append((done.path, done.layout, done.content))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.block.append(" ")
         inline = tag in INLINE
-        if tag in EMPTY or inline and not attrs:
+        # In a branch that is cut, inline elements are followed too, so their ends don't end the branch.
+        if tag in EMPTY or inline and not attrs and not self.open[-1].skipped:
             return
         given = dict(attrs)
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
+        named = " ".join(given.get(k) or "" for k in ("class", "role")).lower()
         style = (given.get("style") or "").replace(" ", "").lower()
-        cut = bool(NAMES.intersection(_WORD.findall(named))) or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in style
-        if inline and not cut:
+        cut = bool(NAMES.intersection(_WORD.findall(named))) or given.get("id") in NAMES and tag not in HEADINGS or "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in style
+        if inline and not cut and not self.open[-1].skipped:
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or self.open[-1].tag == "p" and not inline:
             self._close_implied(tag)
         above = self.open[-1]
         if not inline:
             self._break()
-        above.children.append(tag)
+        above.layout = _hash(above.layout, tag)
         main = tag in ("article", "main") or given.get("role") == "main"
         article = above.article or main
         classes = sorted(set((given.get("class") or "").split()))
-        path = f"{above.path}/{tag}" + "".join(f".{c}" for c in classes)
+        path = _hash(above.path, tag, *classes)
         # Plain text blocks of an article differ in number from page to page; like the article itself, they aren't judged.
         judged = not main and (not article or bool(classes))
         skipped = above.skipped or cut and tag not in ("html", "body", "article", "main") or tag in SKIPPED or tag == "header" and not above.article or judged and path in self.noise
         self.open.append(_Element(tag, path, skipped, article, judged))
+        self.tags[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
         """End what a start tag ends without an end tag: a paragraph, or the list item or cell before."""
@@ -114,7 +127,7 @@ class Page(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(x.tag == tag for x in self.open[1:]):
+        if self.tags[tag]:
             while self.open[-1].tag != tag:
                 self._end()
             self._end()
@@ -124,7 +137,7 @@ class Page(HTMLParser):
         if not top.skipped:
             self.block.append(data)
         if data.strip():
-            top.texts.append(data.strip())
+            top.content = _hash(top.content, data.strip())
 
     def text(self) -> str:
         """The blocks of the article, or of the whole page if none is marked, one to a line."""
@@ -133,12 +146,11 @@ class Page(HTMLParser):
 
 
 def _style_nodes(pages: pa.Array) -> pa.Array:
-    hashed = lambda text: xxhash.xxh3_64_intdigest(text) - (1 << 63)
     rows = []
     for html in pages.to_pylist():
         page = Page(html or "")
-        rows.append({"text": hashed(page.text()), "nodes": [{"node": p, "layout": hashed(a), "content": hashed(b)} for p, a, b in sorted(set(page.nodes))]})
-    return pa.array(rows, pa.struct([("text", pa.int64()), ("nodes", pa.list_(pa.struct([("node", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])))]))
+        rows.append({"text": _hash(page.text()), "nodes": [{"node": p, "layout": a, "content": b} for p, a, b in sorted(set(page.nodes))]})
+    return pa.array(rows, pa.struct([("text", pa.int64()), ("nodes", pa.list_(pa.struct([("node", pa.int64()), ("layout", pa.int64()), ("content", pa.int64())])))]))
 
 
 def site_noise(pages: DataFrame) -> DataFrame:
@@ -146,7 +158,7 @@ def site_noise(pages: DataFrame) -> DataFrame:
 
     Pages of a host with the same text count once, so copies of a page don't make its content look unimportant.
     """
-    nodes = F.arrow_udf(_style_nodes, "struct<text: bigint, nodes: array<struct<node: string, layout: bigint, content: bigint>>>")
+    nodes = F.arrow_udf(_style_nodes, "struct<text: bigint, nodes: array<struct<node: bigint, layout: bigint, content: bigint>>>")
     distinct = pages.select("host", nodes("html").alias("page")).groupBy("host", "page.text").agg(F.min("page.nodes").alias("nodes"))
     seen = distinct.select("host", F.explode("nodes").alias("x")).select("host", "x.node", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("x.layout").alias("value")), F.struct(F.lit(1).alias("kind"), F.col("x.content").alias("value")))).alias("v"))
     # Counts meet by value first, so the pages of a large host don't meet in one task.

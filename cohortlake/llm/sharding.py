@@ -59,16 +59,31 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def with_shard(docs: DataFrame, shards: int) -> DataFrame:
-    """``docs`` with the shard of each row added as ``shard``, without moving the texts.
+    """``docs`` with the shard of each row as ``shard``, without moving the texts; a column of that name is replaced.
 
-    Contiguous shards are told apart by the first id of each, at most ``shards`` values.
+    Contiguous shards are told apart by the first id of each.  Where rows that share an id reach over
+    several shards, each row is dealt to one of them by its place in the table, in the right proportions.
     """
     placed = shard_by_bytes(docs, shards)
     cuts = placed.groupBy("shard").agg(F.min("doc_id").alias("id")).where("shard > 0").orderBy("shard").collect()
     shard = F.lit(0)
     for cut in cuts:
         shard = F.when(F.col("doc_id") >= F.lit(cut["id"]), F.lit(cut["shard"])).otherwise(shard)
-    return docs.withColumn("shard", shard)
+    # Only ids at the cuts can stand in several shards, so this has at most two rows for each shard.
+    parts = placed.where(F.col("doc_id").isin([c["id"] for c in cuts])).groupBy("doc_id", "shard").agg(F.count("*").alias("n"))
+    by_id: dict = {}
+    for row in parts.orderBy("doc_id", "shard").collect():
+        by_id.setdefault(row["doc_id"], []).append((row["shard"], row["n"]))
+    for doc_id, found in by_id.items():
+        if len(found) > 1:
+            left = total = sum(n for _, n in found)
+            at = F.pmod(F.xxhash64("shard"), F.lit(total))
+            own = F.lit(found[0][0])
+            for number, n in reversed(found):
+                left -= n
+                own = F.when((at >= left) & (at < left + n), F.lit(number)).otherwise(own)
+            shard = F.when(F.col("doc_id") == F.lit(doc_id), own).otherwise(shard)
+    return docs.withColumn("shard", F.monotonically_increasing_id()).withColumn("shard", shard)
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:

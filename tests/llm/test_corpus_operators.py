@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -186,6 +187,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert {r["text"] for r in pages.extract_text(site).collect()} == {f"Page {i}" for i in range(20)}
 
 
+def test_page_text_keeps_headings_and_cuts_whole_adverts():
+    """Made-up pages."""
+    page = pages.Page("<article><h2 id='related-work'>Related work</h2><h2 id=comments>Comments</h2><div id=sidebar>Other</div><p>Text <span class='ad'>Buy <span>cheap</span> <b>now</b> today</span> end</article>")
+    assert page.text() == "Related work\nComments\nText end"
+
+
+def test_deeply_nested_pages_take_little_memory():
+    tracemalloc.start()
+    page = pages.Page("<div>" * 200_000 + "deep")
+    assert page.text() == "deep" and len(page.nodes) == 200_000
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_articles_with_classes_stay_on_sites_full_of_copies(spark):
     html = "<body><div class=top>Same</div><div class=page><article class=post><div class=body>Page {}</div></article></div>"
     site = spark.createDataFrame([(i, "http://c.example/", html.format(max(i, 80))) for i in range(100)], "page_id long, url string, html string")
