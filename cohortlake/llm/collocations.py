@@ -30,6 +30,10 @@ BITS = 1 << 26
 #: Text counted at once, in bytes and in rows; bounds a worker's memory.
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 1000
+#: Phrases that a task adds up before it hands their counts on.
+GATHERED = 2_000_000
+#: Bits of the hashes that tell phrases apart until the last pass; two of them are the phrase's size.
+KEY_BITS = np.uint64((1 << 48) - 4)
 #: Ranges that a language's phrases are first ranked in, so no task has to order all of them.
 RANGES = 64
 
@@ -56,7 +60,7 @@ class _Block:
         near = piece[:-1] == piece[1:]
         pairs = mix(hashes[:-1] * _STEP + hashes[1:])
         triples = mix(pairs[:-1] * _STEP + hashes[2:]) if len(pairs) else pairs
-        self.keys = [None, *(h & ~np.uint64(3) | np.uint64(size) for size, h in enumerate((hashes, pairs, triples), 1))]
+        self.keys = [None, *(h & KEY_BITS | np.uint64(size) for size, h in enumerate((hashes, pairs, triples), 1))]
         self.whole = [None, np.ones(len(hashes), bool), near, near[:-1] & near[1:]]
 
     def spell(self, first: np.ndarray, size: int) -> pa.Array:
@@ -88,6 +92,11 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _added_up(keys: list[np.ndarray]) -> pa.RecordBatch:
+    found, n = np.unique(np.concatenate(keys), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+
+
 def _count(docs: DataFrame, guesses: list[np.ndarray]) -> DataFrame:
     """How often phrases stand in ``docs``, by their hash: ``key, n``.
 
@@ -98,10 +107,12 @@ def _count(docs: DataFrame, guesses: list[np.ndarray]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *earlier, guess = shared.value or [None]
+        gathered: list[np.ndarray] = []
         for _, block in _blocks(batches):
-            found = [] if earlier else [block.keys[1]]
+            if not earlier:
+                gathered.append(block.keys[1])
             if guess is None:
-                found.append(block.keys[2][block.whole[2]])
+                gathered.append(block.keys[2][block.whole[2]])
             else:
                 for size in (2, 3):
                     wanted = block.whole[size].copy()
@@ -109,9 +120,12 @@ def _count(docs: DataFrame, guesses: list[np.ndarray]) -> DataFrame:
                         known = _has(bits, block.keys[size - 1])
                         both = known[:-1] & known[1:]
                         wanted &= both if bits is guess else ~both
-                    found.append(block.keys[size][wanted])
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+                    gathered.append(block.keys[size][wanted])
+            if sum(map(len, gathered)) > GATHERED:
+                yield _added_up(gathered)
+                gathered = []
+        if gathered:
+            yield _added_up(gathered)
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
