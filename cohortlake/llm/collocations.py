@@ -31,7 +31,7 @@ BITS = 1 << 26
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 1000
 #: Phrases that a task adds up before it hands their counts on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Bits of the hashes that tell phrases apart until the last pass; two of them are the phrase's size.
 KEY_BITS = np.uint64((1 << 48) - 4)
 #: Ranges that a language's phrases are first ranked in, so no task has to order all of them.
