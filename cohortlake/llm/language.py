@@ -66,7 +66,7 @@ def train(docs: DataFrame, max_documents: int, max_entries: int) -> LanguageMode
 
     About ``max_documents`` rows are read, chosen by a hash of the text, and the ``max_entries`` most
     frequent words and n-grams of each length are kept, which bounds the model however large the
-    table is.
+    table is.  Those seen only once in a single language tell little and are left out.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     chosen = share_of_rows(labelled, "text", max_documents / max(1, labelled.count()))
@@ -87,7 +87,8 @@ def train(docs: DataFrame, max_documents: int, max_entries: int) -> LanguageMode
                         )
 
     counts = chosen.mapInArrow(count, "lang string, kind long, key long, n long").groupBy("kind", "key", "lang").agg(F.sum("n").alias("n"))
-    tables = counts.groupBy("kind", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n")).persist()
+    tables = counts.groupBy("kind", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
+    tables = tables.where("n > 1").persist()
     found = [tables.where(F.col("kind") == k).orderBy(F.desc("n"), "key").limit(max_entries).collect() for k in range(LONGEST_GRAM + 1)]
     tables.unpersist()
 
