@@ -87,19 +87,23 @@ def train(docs: DataFrame, max_documents: int, max_entries: int) -> LanguageMode
                         )
 
     counts = chosen.mapInArrow(count, "lang string, kind long, key long, n long").groupBy("kind", "key", "lang").agg(F.sum("n").alias("n"))
-    tables = counts.groupBy("kind", "key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
+    tables = counts.groupBy("kind", "key").agg(F.collect_list(F.struct("lang", "n")).alias("by"), F.sum("n").alias("n"))
     tables = tables.where("n > 1").persist()
-    found = [tables.where(F.col("kind") == k).orderBy(F.desc("n"), "key").limit(max_entries).collect() for k in range(LONGEST_GRAM + 1)]
+    # As Arrow tables, since rows of Python objects would take the driver several times the memory.
+    found = [tables.where(F.col("kind") == k).orderBy(F.desc("n"), "key").limit(max_entries).select("key", "by.lang", "by.n").toArrow() for k in range(LONGEST_GRAM + 1)]
     tables.unpersist()
 
-    languages = sorted({lang for rows in found for row in rows for lang in row["by"]})
+    languages = sorted({lang for table in found for lang in pc.unique(pc.list_flatten(table["lang"])).to_pylist()})
     keys, logs = [], []
-    for rows in found:
-        table = np.array([[row["by"].get(lang, 0) for lang in languages] for row in rows], float).reshape(len(rows), len(languages))
-        key = np.array([row["key"] for row in rows], np.int64).view(np.uint64)
+    for table in found:
+        key = table["key"].to_numpy().view(np.uint64)
+        row = np.repeat(np.arange(len(key)), pc.list_value_length(table["lang"]).to_numpy())
+        lang = pc.list_flatten(table["lang"])
+        counts = np.zeros((len(key), len(languages)))
+        counts[row, pc.index_in(lang, pa.array(languages, lang.type)).to_numpy()] = pc.list_flatten(table["n"]).to_numpy()
         order = np.argsort(key)
         keys.append(key[order])
-        logs.append(np.log((table[order] + 0.1) / (table.sum(axis=0) + 1)))
+        logs.append(np.log((counts[order] + 0.1) / (counts.sum(axis=0) + 1)))
     return LanguageModel(languages, keys, logs)
 
 

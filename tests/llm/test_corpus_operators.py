@@ -162,6 +162,29 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixing_rates(rates.drop("rate").where("false"), [0.5, 0.5]).count() == 0
 
 
+@pytest.mark.parametrize("least, most", [(0.0, math.inf), (1.0, 16.0)])
+def test_mixing_rates_are_the_best_allowed(spark, least, most):
+    """Against many small steps over every document by itself, with made-up probabilities."""
+    draw = np.random.default_rng(5)
+    p = np.round(draw.dirichlet([0.5, 0.4, 0.1], 60) * mixing.GRID) / mixing.GRID
+    p[:, 0] = 1 - p[:, 1:].sum(axis=1)
+    n, weights = draw.integers(0, 300, 60), np.array([0.8, 0.2, 0.0])
+    adds = n[:, None] * (p - weights if least else p)
+    sizes, wanted = np.maximum(n @ p, 1), 0 if least else weights * n.sum()
+
+    def loss(rate: np.ndarray) -> float:
+        return float((((rate @ adds) - wanted) ** 2 / sizes).sum())
+
+    best = np.ones(60)
+    for _ in range(200_000):
+        best = np.clip(best - 0.5 * (adds / np.maximum(n, 1)[:, None]) @ ((best @ adds - wanted) / sizes), least, most)
+    table = spark.createDataFrame([(i, int(n[i]), p[i].tolist()) for i in range(60)], "doc_id long, n_tokens long, p array<double>")
+    found = {r["doc_id"]: r["rate"] for r in mixing.mixing_rates(table, weights.tolist(), least, most).collect()}
+    rate = np.array([found[i] for i in range(60)])
+    assert rate.min() >= least and rate.max() <= most
+    assert loss(rate) <= loss(best) + 1e-4 * n.sum()
+
+
 def test_mixed_documents_keep_clean_text_and_meet_the_targets(spark):
     # Made-up texts: 60 % poor, a tenth toxic.
     kinds = ["poor"] * 6 + ["good"] * 3 + ["toxic"]
