@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.amounts import parse_amount
+from cohortlake.functions.cohort import ratio
 from cohortlake.plans import employment as emp
 from cohortlake.session import new_run_folder
 from cohortlake.sources.files import read_table
@@ -69,8 +70,8 @@ def pay_as_meant(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("vinculos"),
         F.count(meant).alias("lidos"),
         F.count_if(meant.isNotNull() & ~meant.eqNullSafe(published)).alias("corrigidos"),
-        F.avg(published).cast("double").alias("media_publicada"),
-        F.avg(meant).cast("double").alias("media_corrigida"),
+        ratio(F.sum(published), F.count(published)).alias("media_publicada"),
+        ratio(F.sum(meant), F.count(meant)).alias("media_corrigida"),
     )
 
 
