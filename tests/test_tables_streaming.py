@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.plans import employment as emp
 from cohortlake.plans import pipeline
 from cohortlake.sources.tables import Lake, table_comment, table_property
+from cohortlake.streaming import monitors
 from cohortlake.streaming.ingest import ingest
 
 LINK_SCHEMA = ", ".join(f"{c} string" for c in emp.LINK_COLUMNS) + ", arquivo string, recebido_em timestamp"
@@ -119,6 +120,24 @@ def test_running_counts_and_monitor(spark, lake, tmp_path):
     assert monitor == {"f1": (3, 1, 2, 2), "f2": (1, 0, 0, 1)}
 
 
+def test_micro_batches_are_bounded_by_bytes(spark, lake, tmp_path, monkeypatch):
+    folder = str(tmp_path / "links")
+    spark.createDataFrame([], LINK_SCHEMA).write.parquet(folder)
+    assert pipeline.running_cohort_counts(lake, str(tmp_path / "none")).count() == 0
+    assert pipeline.monitor_deliveries(lake, str(tmp_path / "none")).count() == 0
+    rows = [link("2024", "SP", "1", "4", "1", "10", f"f{i}", 1) for i in range(6)]
+    spark.createDataFrame(rows, LINK_SCHEMA).repartition(3).write.mode("append").parquet(folder)
+
+    def batches(layer, name):
+        return sum(x.isdigit() for x in os.listdir(os.path.join(lake.progress(layer, name).replace("file:", ""), "commits")))
+
+    assert pipeline.monitor_deliveries(lake, folder).count() == 6
+    assert batches("silver", "delivery_monitor_partials") == 1
+    monkeypatch.setattr(monitors, "BATCH_BYTES", 1)
+    assert [r.all_links for r in pipeline.running_cohort_counts(lake, folder).collect()] == [6]
+    assert batches("gold", "running_cohort_counts") > 2
+
+
 def test_incremental_refresh_equals_full_recompute(spark, lake):
     rows = [link("2023", "SP", "1", "4", "1", "10", "f1", 1), link("2024", "SP", "2", "4", "1", "20", "f1", 1)]
     links = spark.createDataFrame(rows, LINK_SCHEMA)
