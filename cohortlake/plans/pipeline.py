@@ -177,7 +177,7 @@ def running_cohort_counts(lake: Lake, links_landing: str, *, max_files_per_trigg
     return lake.read("gold", "running_cohort_counts")
 
 
-def monitor_deliveries(lake: Lake, links_landing: str, *, max_files_per_trigger: int | None = 1) -> DataFrame:
+def monitor_deliveries(lake: Lake, links_landing: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per delivery file: rows, rows with a bad year, rows with missing or malformed pay, cohort rows."""
     from cohortlake.functions.amounts import amount_is_malformed
     from cohortlake.streaming.monitors import delivery_monitor
