@@ -14,7 +14,8 @@ refreshed one year at a time with dynamic partition overwrite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -79,6 +80,27 @@ def table_comment(spark: SparkSession, table: str) -> str | None:
     return spark.catalog.getTable(table).description
 
 
+#: Partitions that a task writes side by side.  Only a task with more of them sorts its rows first.
+OPEN_PARTITIONS = 16
+
+
+@contextmanager
+def writing(spark: SparkSession, overwrite: str) -> Iterator[None]:
+    """Settings for writing partitioned tables, which ``insertInto`` reads from the session alone.
+
+    ``overwrite`` is ``static``, which replaces a table, or ``dynamic``, which replaces the partitions present.
+    """
+    settings = {"spark.sql.sources.partitionOverwriteMode": overwrite, "spark.sql.maxConcurrentOutputFileWriters": OPEN_PARTITIONS}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 class Lake:
     """Layered tables below one root folder; ``prefix`` namespaces the layer databases."""
 
@@ -158,20 +180,9 @@ class Lake:
         """
         table = self.create(layer, name, df.schema, comment=comment, partition_by=partition_by)
         target = self.spark.table(table).columns
-        writer = df.select(*target).write
-        if not only_partitions_present:
-            writer.insertInto(table, overwrite=True)
-            return table
-        # insertInto reads the overwrite mode from the DataFrame's session (a clone
-        # inside streaming micro-batches), not from writer options.
-        conf = df.sparkSession.conf
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = conf.get(key)
-        conf.set(key, "dynamic")
-        try:
-            writer.insertInto(table, overwrite=True)
-        finally:
-            conf.set(key, previous)
+        # A micro-batch's session is a clone of the lake's.
+        with writing(df.sparkSession, "dynamic" if only_partitions_present else "static"):
+            df.select(*target).write.insertInto(table, overwrite=True)
         return table
 
     def replace_part(
@@ -194,4 +205,5 @@ class Lake:
         table = self.create(layer, name, schema, comment=comment, partition_by=[column, *partition_by])
         target = [c for c in self.spark.table(table).columns if c != column]
         spec = ", ".join([f"`{column}` = {_quote(value)}", *(f"`{c}`" for c in partition_by)])
-        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=df.select(*target))
+        with writing(self.spark, "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=df.select(*target))

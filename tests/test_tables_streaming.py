@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.plans import employment as emp
 from cohortlake.plans import pipeline
-from cohortlake.sources.tables import Lake, table_comment, table_property
+from cohortlake.sources.tables import Lake, table_comment, table_property, writing
 from cohortlake.streaming import monitors
 from cohortlake.streaming.ingest import ingest
 
@@ -57,6 +57,17 @@ def test_partition_refresh_leaves_other_partitions(spark, lake):
     assert [r.v for r in lake.read("gold", "p").where(F.col("ano").isNull()).collect()] == [3]
 
 
+def test_partitions_are_written_without_sorting(spark, lake):
+    df = spark.range(100).selectExpr("id", "CAST(id % 3 AS STRING) AS part")
+    table = lake.create("gold", "unsorted", df.schema, comment="c", partition_by=["part"])
+    df.createOrReplaceTempView("rows_to_write")
+    with writing(spark, "static"):
+        plan = spark.sql(f"EXPLAIN INSERT OVERWRITE {table} SELECT * FROM rows_to_write").first()[0]
+    assert "Sort" not in plan
+    lake.publish(df, "gold", "unsorted", comment="c", partition_by=["part"])
+    assert sorted(r.id for r in lake.read("gold", "unsorted").collect()) == list(range(100))
+
+
 def test_ingest_appends_only_new_deliveries(spark, lake, tmp_path):
     folder = str(tmp_path / "links")
     first = [link("2024", "SP", "1", "4", "1", "10", "f1", 1)] * 2 + [link("2023", "RJ", "2", "0", "0", "5", "f1", 1)]
