@@ -21,9 +21,12 @@ def utc_instants(df: DataFrame) -> DataFrame:
 
     Delivered arrival times are UTC wall clocks stored without a zone; as
     instants they compare correctly with :func:`utc_timestamp` cutoffs and
-    with each other in any session time zone.
+    with each other in any session time zone.  A session in UTC reads them as they
+    are, which is much cheaper than going through text.
     """
     naive = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
     if not naive:
         return df
+    if df.sparkSession.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC"):
+        return df.withColumns({c: F.col(c).cast("timestamp") for c in naive})
     return df.withColumns({c: F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp") for c in naive})

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.functions.times import utc_instants
 from cohortlake.plans import employment as emp
 from cohortlake.plans import pipeline
 from cohortlake.sources.tables import Lake, table_comment, table_property, writing
@@ -68,6 +69,19 @@ def test_partitions_are_written_without_sorting(spark, lake):
     assert sorted(r.id for r in lake.read("gold", "unsorted").collect()) == list(range(100))
 
 
+def test_times_without_zone_are_utc_instants(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-30 02:30:00' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/Berlin"):  # where this hour doesn't exist
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = utc_instants(df)
+            assert found.selectExpr("unix_seconds(t)").first()[0] == 1743301800
+            assert ("concat" in found._jdf.queryExecution().analyzed().toString()) == (name != "UTC")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_ingest_appends_only_new_deliveries(spark, lake, tmp_path):
     folder = str(tmp_path / "links")
     first = [link("2024", "SP", "1", "4", "1", "10", "f1", 1)] * 2 + [link("2023", "RJ", "2", "0", "0", "5", "f1", 1)]
