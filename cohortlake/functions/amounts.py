@@ -25,6 +25,7 @@ READ_TYPE = "decimal(18,2)"
 # Divisor of the fixed rule; a decimal literal keeps the quotient exact
 # (decimal(18,2) / decimal(4,1) is decimal(24,7)).
 CENTS_DIVISOR = Decimal("100.0")
+AMOUNT_TYPE = "decimal(24,7)"
 
 # A well-formed cleaned text: optional sign, at most 16 integer digits after leading zeros and an
 # optional fraction, with blanks allowed around it.
@@ -36,8 +37,11 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_amount_text(text: Column | str) -> Column:
-    """Remove every '.' and turn each ',' into '.' (one ``translate`` call)."""
-    return F.translate(_col(text), ",.", ".")
+    """Remove every '.' and turn each ',' into '.'.
+
+    Two replacements work on bytes, where ``translate`` would look up each character.
+    """
+    return F.replace(F.replace(_col(text), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
 
 
 def amount_is_malformed(text: Column | str) -> Column:
@@ -76,6 +80,9 @@ def parse_amount(
         value = F.when(~malformed, value)
     if divisor is None:
         return value
+    if divisor is CENTS_DIVISOR:
+        # The product is as exact as the quotient, which Spark works out to 39 places before it rounds.
+        return (value * F.lit(Decimal("0.01"))).cast(AMOUNT_TYPE)
     return value / F.lit(Decimal(divisor))
 
 

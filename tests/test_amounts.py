@@ -74,3 +74,10 @@ def test_parse_stays_in_the_jvm(spark):
     df = spark.createDataFrame([("1",)], "t string").select(parse_amount("t"))
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pay_is_scaled_without_a_long_division(spark):
+    df = spark.createDataFrame([("99999999999999,99",), ("-0,01",), ("7",)], "t string").select(parse_amount("t").alias("v"))
+    assert [r.v for r in df.collect()] == [Decimal("999999999999.9999"), Decimal("-0.0001"), Decimal("0.07")]
+    plan = plan_text(df)
+    assert " / " not in plan and "translate(" not in plan
