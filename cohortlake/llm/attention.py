@@ -25,6 +25,15 @@ _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 _VISIBLE = np.tri(WINDOW, dtype=np.float32)
 
 
+def keep_memory() -> None:
+    """Let this process keep freed arrays of a few MB, which each step takes again.
+
+    The C library gives memory back to the system at once until it has seen a large block freed;
+    taking it again costs about a third of a step.  The block itself is never touched.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(axis=-1, keepdims=True)
     np.exp(x, out=x)
@@ -76,25 +85,41 @@ class Attention:
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross entropy of the next classes ``y``."""
-        w = self.weights
-        h, q, k, v, a, o, z, p = self.forward(x)
-        np.put_along_axis(p, y[..., None], np.take_along_axis(p, y[..., None], 2) - 1, 2)
-        p /= y.size
-        across = lambda left, right: left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-        dz = _times(p, w["class"].T)
-        do = _times(dz, w["out"].T)
-        da, dv = do @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ do
-        da *= a
-        ds = da - a * da.sum(axis=-1, keepdims=True)
-        ds *= np.float32(WIDTH**-0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        dh = dz + _times(dq, w["q"].T) + _times(dk, w["k"].T) + _times(dv, w["v"].T)
-        # Places with the same id stand together, so their gradients add up in runs.
-        order = np.argsort(x, axis=None, kind="stable")
-        ids, first = np.unique(x.ravel()[order], return_index=True)
-        embed = np.zeros_like(w["embed"])
-        embed[ids] = np.add.reduceat(dh.reshape(-1, WIDTH)[order], first)
-        return {"embed": embed, "place": dh.sum(axis=0), "q": across(h, dq), "k": across(h, dk), "v": across(h, dv), "out": across(o, dz), "class": across(z, p), "bias": p.sum(axis=(0, 1))}
+        w, n, scale = self.weights, x.size, np.float32(WIDTH**-0.5)
+        # Queries, keys and values stand side by side, so one product makes all three.
+        joint = np.concatenate([w["q"] * scale, w["k"], w["v"]], axis=1)
+        by_window = lambda flat: flat.reshape(*x.shape, -1)
+        parts = lambda flat: (by_window(flat[:, low : low + WIDTH]) for low in (0, WIDTH, 2 * WIDTH))
+        h = (w["embed"][x] + w["place"]).reshape(n, WIDTH)
+        qkv = h @ joint
+        q, k, v = parts(qkv)
+        a = q @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, -LARGEST, LARGEST, out=a), out=a)
+        a *= _VISIBLE
+        a /= a @ np.ones((WINDOW, 1), np.float32)
+        o = (a @ v).reshape(n, WIDTH)
+        z = h + o @ w["out"]
+        p = z @ w["class"]
+        p += w["bias"]
+        np.exp(np.clip(p, -LARGEST, LARGEST, out=p), out=p)
+        p /= p @ np.full((CLASSES, 1), n, np.float32)
+        p[np.arange(n), y.ravel()] -= np.float32(1 / n)
+
+        dz = p @ w["class"].T
+        do = dz @ w["out"].T
+        ds = by_window(do) @ v.transpose(0, 2, 1)
+        ds -= by_window(np.einsum("ij,ij->i", do, o))
+        ds *= a
+        dqkv = np.empty_like(qkv)
+        dq, dk, dv = parts(dqkv)
+        np.matmul(ds, k, out=dq)
+        np.matmul(ds.transpose(0, 2, 1), q, out=dk)
+        np.matmul(a.transpose(0, 2, 1), by_window(do), out=dv)
+        dh = dz + dqkv @ joint.T
+        joint = h.T @ dqkv
+        at = x.reshape(n, 1).astype(np.int64) * WIDTH + np.arange(WIDTH)
+        embed = np.bincount(at.ravel(), dh.ravel(), w["embed"].size).astype(np.float32).reshape(-1, WIDTH)
+        return {"embed": embed, "place": by_window(dh).sum(axis=0), "q": joint[:, :WIDTH] * scale, "k": joint[:, WIDTH : 2 * WIDTH], "v": joint[:, 2 * WIDTH :], "out": o.T @ dz, "class": z.T @ p, "bias": p.sum(axis=0)}
 
 
 def train(windows: np.ndarray, classes: np.ndarray, ids: int, steps: int = 1200) -> Attention:

@@ -1,12 +1,14 @@
 """Scoring documents with a self-attention language model, beside a unigram baseline.
 
 Word counts come from the whole training corpus: the most frequent words are sent to every task, and
-the others meet their counts in a join.  Subword counts follow from the word counts.  The attention
-model learns from every window of the training corpus, in the tasks that read it.
+the others meet their counts in a join.  Subword counts follow from the word counts.  Each text is
+split into subwords once; learning and scoring both read the stored ids.  The attention model learns
+from every window of the training corpus, in the tasks that read it.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterator
@@ -17,12 +19,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from cohortlake.llm.attention import CLASSES, WINDOW, Attention, class_log_probabilities, company, group_by_company, refine, train
+from cohortlake.llm.attention import CLASSES, WINDOW, Attention, class_log_probabilities, company, group_by_company, keep_memory, refine, train
 from cohortlake.llm.language import held_out
 from cohortlake.llm.tables import identity, read, stored
-from cohortlake.llm.words import BLOCK_BYTES, LOWER, SPACED, SYMBOLS, Spans, blocks, runs
+from cohortlake.llm.words import BLOCK_BYTES, LOWER, SPACED, SYMBOLS, Spans, blocks, row_blocks, runs
 
 #: Words whose counts every task holds.
 FREQUENT = 200_000
@@ -36,9 +39,11 @@ ROUNDS = 4
 SMOOTHING = 5.0
 #: Chance that the model takes a word whole instead of spelling it.
 WHOLE_WORDS = 0.4
-_CACHED = 200_000
+_CACHED = 400_000
 #: Bytes of text scored at once; scoring needs about 300 bytes of memory for each.
 _SCORED_BYTES = 1 << 18
+#: Subwords of the texts whose windows are stored as one row.
+_CUT_IDS = 100_000
 
 
 def _words(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -59,7 +64,7 @@ class Subwords:
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.starts, self.pool, self.size = [0], [], 0
+        self.bounds, self.pool = np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def split(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and how many each word has."""
@@ -70,26 +75,22 @@ class Subwords:
         if new:
             raw = data.tobytes()
             words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            for key, found in zip(keys[new].tolist(), self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[key] = len(self.starts) - 1
-                self.pool.append(np.array(found.ids, np.int32))
-                self.size += len(found.ids)
-                self.starts.append(self.size)
-            self.pool = [np.concatenate(self.pool)]
-            self.bounds = np.array(self.starts)
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            self.known.update(zip(keys[new].tolist(), range(len(self.known), len(self.known) + len(new))))
+            self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found]))
+            self.pool = np.append(self.pool, np.fromiter(itertools.chain.from_iterable(found), np.int32))
         if not len(keys):
             return np.empty(0, np.int32), np.empty(0, np.int64)
         at = np.fromiter(map(self.known.__getitem__, keys.tolist()), np.int64, len(keys))[which]
         lengths = self.bounds[at + 1] - self.bounds[at]
         within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return self.pool[0][np.repeat(self.bounds[at], lengths) + within], lengths
+        return self.pool[np.repeat(self.bounds[at], lengths) + within], lengths
 
 
 @dataclass
 class LanguageModel:
     """Everything a task needs to score texts."""
 
-    definition: str
     #: Vocabulary id -> id in the attention model.
     small: np.ndarray
     #: Log probability of a vocabulary id among those that share its small id.
@@ -150,18 +151,53 @@ def _count_pairs(words: DataFrame, definition: Broadcast) -> DataFrame:
     return words.select("word", "n").mapInArrow(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n"))
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each text, with its part of ``values``."""
+    at = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values that :func:`_packed` put into a column, and where each text's begin."""
+    at = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    data = column.buffers()[2]
+    values = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.empty(0, np.uint8)
+    return values.view(kind), (at - at[0]) // np.dtype(kind).itemsize
+
+
+def _split(rows: DataFrame, definition: Broadcast, size: int) -> DataFrame:
+    """Add each text's vocabulary ids, below ``size``, and how many of them each word has: ``ids, lengths``."""
+    names = rows.columns
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(definition.value)
+        for batch in batches:
+            row = 0
+            for data, hashes, starts, ends, firsts in _words(batch.column("text"), _SCORED_BYTES):
+                ids, lengths = subwords.split(data, hashes, starts, ends)
+                part = batch.slice(row, len(firsts) - 1)
+                row += part.num_rows
+                bounds = np.append(0, np.cumsum(lengths))[firsts]
+                added = [_packed(ids.astype(np.min_scalar_type(size)), bounds), _packed(lengths.astype(np.int32), firsts)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*names, "ids", "lengths"])
+
+    return rows.mapInArrow(split, StructType([*rows.schema, StructField("ids", BinaryType()), StructField("lengths", BinaryType())]))
+
+
 def _windows(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All texts as windows of small ids: ``part, n, ids``, where ``ids`` has the ``n`` windows of some texts.
+    """All split texts as windows of small ids: ``part, n, ids``, where ``ids`` has the ``n`` windows of some texts.
 
     Each subword, and the end of each text, is foretold in a window.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.small.astype(np.int16), model.end))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, subwords, part = shared.value, Subwords(shared.value.definition), 0
+        (table, end), part = shared.value, 0
         for batch in batches:
-            for ids, bounds, _ in _small_ids(batch.column(0), model, subwords):
-                small = np.append(model.small[ids], model.end).astype(np.int16)
+            every, offsets = _joined(batch.column(0), np.min_scalar_type(len(table)))
+            for low, high in row_blocks(offsets, _CUT_IDS):
+                bounds = offsets[low : high + 1] - offsets[low]
+                small = np.append(table[every[offsets[low] : offsets[high]]], np.int16(end))
                 lengths = np.diff(bounds) + 1
                 counts = -(-lengths // WINDOW)
                 text = np.repeat(np.arange(len(lengths)), counts)
@@ -174,7 +210,7 @@ def _windows(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 part = (part + 1) % ROUNDS
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([len(out)]), pa.array([out.tobytes()], pa.binary())], ["part", "n", "ids"])
 
-    return docs.select("text").mapInArrow(cut, "part long, n long, ids binary")
+    return docs.select("ids").mapInArrow(cut, "part long, n long, ids binary")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -227,6 +263,7 @@ def _learn(windows: DataFrame, start: Attention, classes: np.ndarray) -> Attenti
 
         def learn(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared, rate: float = 0.002 * (1 - part / ROUNDS)) -> Iterator[pa.RecordBatch]:
             (own, classes), n = shared.value, 0
+            keep_memory()
             for rows in _unpacked(batches):
                 own, n = refine(own, rows, classes, rate), n + len(rows)
             if n:
@@ -265,28 +302,18 @@ def _frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def _small_ids(texts: pa.Array, model: LanguageModel, subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
-    """Vocabulary ids of each block of texts, where each text begins, and the words they come from."""
-    for data, hashes, starts, ends, firsts in _words(texts, _SCORED_BYTES):
-        ids, lengths = subwords.split(data, hashes, starts, ends)
-        yield ids, np.append(0, np.cumsum(lengths))[firsts], (hashes, firsts, lengths, ends - starts)
-
-
-def fit(docs: DataFrame, words: DataFrame, total: int, ends: int, tokenizer: str) -> LanguageModel:
-    """Learn from ``docs`` and their word counts.
+def fit(docs: DataFrame, words: DataFrame, total: int, ends: int, definition: Broadcast, vocabulary: dict[str, int]) -> LanguageModel:
+    """Learn from split ``docs`` and their word counts.
 
     ``total`` counts all words and ``ends`` of texts, and each distinct one once more.
 
-    ``tokenizer`` is the path of a tokenizer file with word ends.
+    ``definition`` is a tokenizer with word ends, and ``vocabulary`` its ids.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = file.read()
-    vocabulary = Tokenizer.from_str(definition).get_vocab()
     size = max(vocabulary.values()) + 1
     final = np.zeros(size, bool)
     final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    pairs = stored(_count_pairs(words, docs.sparkSession.sparkContext.broadcast(definition)), "subword-pairs")
+    pairs = stored(_count_pairs(words, definition), "subword-pairs")
     counts = np.zeros(size)
     found = pairs.groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
     counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
@@ -304,13 +331,13 @@ def fit(docs: DataFrame, words: DataFrame, total: int, ends: int, tokenizer: str
     row[SUBWORDS + 1] = end
 
     keys, known = _frequent_words(words)
-    model = LanguageModel(definition, small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(total), float(ends), final)
+    model = LanguageModel(small, inner, row, np.zeros(0), np.zeros(end + 1, int), None, keys, known, float(total), float(ends), final)
     inside = pairs.where("before >= 0").groupBy("before").agg(F.sum("n").alias("n")).toArrow()
     followed = inside.column("n").to_numpy()[final[inside.column("before").to_numpy()]].sum()
     share = (followed + 1) / (counts[final].sum() + 2)
     model.goes_on, model.over = math.log(share), math.log1p(-share)
 
-    windows = stored(_windows(docs, model), "training-windows")
+    windows = stored(_windows(docs, model), "training-windows", compression="zstd")
     model.classes = group_by_company(_company(windows, end + 1))
     # The end of a text has a class of its own, so only the attention model foretells it.
     model.classes[model.classes == CLASSES - 1] = 0
@@ -333,22 +360,24 @@ _SCORED = "k1 long, k2 long, n_words long, known long, logs double, rare array<s
 
 
 def _score(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    """Score the ``text`` of rows with ``doc_id, k1, k2``; words that the model doesn't hold are listed in ``rare``."""
+    """Score split rows with ``doc_id, k1, k2``; words that the model doesn't hold are listed in ``rare``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        subwords = Subwords(model.definition)
+        keep_memory()
         for batch in batches:
             row = 0
-            for block in _small_ids(batch.column("text"), model, subwords):
-                found = _score_block(model, *block)
-                part = batch.slice(row, len(found[0]))
+            for _, hashes, starts, ends, firsts in _words(batch.column("text"), _SCORED_BYTES):
+                part = batch.slice(row, len(firsts) - 1)
                 row += part.num_rows
+                ids, bounds = _joined(part.column("ids"), np.min_scalar_type(len(model.small)))
+                lengths, _ = _joined(part.column("lengths"), np.int32)
+                found = _score_block(model, ids, bounds, (hashes, firsts, lengths, ends - starts))
                 columns = [part.column(name) for name in ("doc_id", "k1", "k2")] + found
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "k1", "k2", "n_words", "known", "logs", "rare", "score"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", "k1", "k2", "text").mapInArrow(score, f"doc_id {kind}, {_SCORED}")
+    return rows.select("doc_id", "k1", "k2", "text", "ids", "lengths").mapInArrow(score, f"doc_id {kind}, {_SCORED}")
 
 
 def _score_block(model: LanguageModel, ids: np.ndarray, bounds: np.ndarray, words: tuple) -> list[pa.Array]:
@@ -399,17 +428,22 @@ def score_documents(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame
     training tokens, and ``score`` is log10 of the text's probability under the attention model.  A
     null text counts as empty.  Repeated rows are scored alike, and an empty table gives no rows.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    training = rows.where(learn)
+    with open(tokenizer, encoding="utf-8") as file:
+        text = file.read()
+    vocabulary = Tokenizer.from_str(text).get_vocab()
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    k1, k2 = identity(F.col("doc_id"), F.col("text"))
+    rows = stored(_split(rows.withColumns({"k1": k1, "k2": k2}), definition, max(vocabulary.values()) + 1), "subwords", compression="zstd")
+    training = rows.where("learn")
     words = stored(count_words(training), "word-counts")
     ends = training.count()
     sums = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = (sums["n"] or 0) + ends, sums["distinct"] + (ends > 0)
     whole = (sums["n"] or 0) + sums["distinct"] + ends + 1
-    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, whole, ends, tokenizer))
+    model = docs.sparkSession.sparkContext.broadcast(fit(training, words, whole, ends, definition, vocabulary))
 
-    k1, k2 = identity(F.col("doc_id"), F.col("text"))
-    scored = stored(_score(rows.withColumns({"k1": k1, "k2": k2}), model), "scores")
+    scored = stored(_score(rows, model), "scores")
     # Counts of rare words; a text that stands in several rows is looked up once.
     rare = scored.dropDuplicates(["k1", "k2"]).select("k1", "k2", F.inline("rare"))
     # How much likelier each word gets, as a logarithm, when it can also be taken whole.

@@ -106,15 +106,21 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return (np.frombuffer(data, np.uint8)[low:high] if high > low else np.empty(0, np.uint8)), at - low
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A column's texts as bytes and offsets, in blocks of about ``size`` bytes of whole texts."""
-    data, offsets = texts_of(column)
+def row_blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First row and end of each block of whole rows with up to ``size`` values, or of one larger row."""
     low, rows = 0, len(offsets) - 1
     while low < rows:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+        yield low, high
+        low = high
+
+
+def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A column's texts as bytes and offsets, in blocks of about ``size`` bytes of whole texts."""
+    data, offsets = texts_of(column)
+    for low, high in row_blocks(offsets, size):
         at = offsets[low : high + 1]
         yield data[at[0] : at[-1]], at - at[0]
-        low = high
 
 
 def documents(column: pa.Array | pa.ChunkedArray, inside: np.ndarray) -> Iterator[np.ndarray]:

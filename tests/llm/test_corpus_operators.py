@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlake.llm import attention, boilerplate, conversations, decontamination, language, merkle, mixing, near_duplicates, pages, scoring, sharding
 from support import data_dir
@@ -276,6 +277,33 @@ def test_attention_learns_from_all_training_text(docs, monkeypatch):
     assert any((model.weights[name] != w).any() for name, w in start.weights.items())
 
 
+def test_learning_and_scoring_read_subwords_that_were_split_once(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    read, score = [], scoring._score
+    monkeypatch.setattr(scoring, "train", lambda windows, classes, ids: attention.train(windows, classes, ids, steps=5))
+    monkeypatch.setattr(scoring, "_score", lambda rows, model: read.append(rows) or score(rows, model))
+    scoring.score_documents(docs, F.lit(True), path)
+    tokenizer = Tokenizer.from_file(path)
+    for row in read[0].select("text", "ids", "lengths").collect():
+        words = [tokenizer.encode(w, add_special_tokens=False).ids for w in row["text"].split()]
+        assert np.frombuffer(row["ids"], np.uint16).tolist() == [i for ids in words for i in ids]
+        assert np.frombuffer(row["lengths"], np.int32).tolist() == [len(ids) for ids in words]
+
+
+def test_gradients_tell_how_the_loss_changes():
+    rng = np.random.default_rng(2)
+    model = attention.train(rng.integers(0, 50, (100, attention.WINDOW + 1)), rng.integers(0, attention.CLASSES, 50), 50, steps=20)
+    x, y = rng.integers(0, 50, (7, attention.WINDOW)), rng.integers(0, attention.CLASSES, (7, attention.WINDOW))
+
+    def loss(name, change):
+        weights = {n: w.astype(float) + (change if n == name else 0) for n, w in model.weights.items()}
+        return -np.log(np.take_along_axis(attention.Attention(weights).forward(x)[-1], y[..., None], 2)).mean()
+
+    for name, gradient in model.gradients(x, y).items():
+        step = 1e-4 * gradient.astype(float) / np.linalg.norm(gradient)
+        assert (loss(name, step) - loss(name, -step)) / 2e-4 == pytest.approx(np.linalg.norm(gradient), rel=1e-3)
+
+
 def test_window_scores_match_the_whole_forward_pass():
     rng = np.random.default_rng(1)
     classes = rng.integers(0, attention.CLASSES, 50)
