@@ -260,6 +260,13 @@ def code_level(
     return rows.groupBy(*keys, cohort.alias("__c")).agg(*aggs)
 
 
+def add_up(per_code: DataFrame) -> DataFrame:
+    """Rows of :func:`code_level` from several sets of links as they'd be of all these links at once."""
+    measures = [c for c in per_code.columns if c == "__n" or c.startswith(("__s_", "__k_"))]
+    keys = [c for c in per_code.columns if c not in measures]
+    return per_code.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in measures))
+
+
 def fan_out(
     per_code: DataFrame,
     occupations: DataFrame,
@@ -312,14 +319,16 @@ def kpis_from_links(
     extra_keys: dict[str, Column] | None = None,
     occupation_labels: list[str] = ("ocupacao_descricao",),
     decode_extra: dict[str, str] | None = None,
+    reduced: bool = False,
 ) -> DataFrame:
     """Cohort KPIs per ``dims`` over the enriched rows of ``links``, without building them.
 
     Equal to ``cohort_kpis`` over ``enrich_links`` (fan-out included): links
     are reduced to code level, only those rows meet the dictionaries, and the
-    cohort mean is finished exactly from (sum, count).
+    cohort mean is finished exactly from (sum, count).  ``reduced`` links are
+    rows of :func:`code_level` already, for the wanted period and cohort.
     """
-    per_code = code_level(links, period=period, cohort_code=cohort_code, extra_keys=extra_keys)
+    per_code = add_up(links) if reduced else code_level(links, period=period, cohort_code=cohort_code, extra_keys=extra_keys)
     joined = fan_out(per_code, occupations, codebook, occupation_labels=occupation_labels,
                      decode_extra=decode_extra)
     cells = joined.groupBy(*dims).agg(
@@ -340,6 +349,7 @@ def kpi_cells_from_links(
     period: str | None = PERIOD,
     cohort_code: str = COHORT_CODE,
     keep_empty: bool = False,
+    reduced: bool = False,
 ) -> DataFrame:
     """The KPI cells of ``kpi_cells(enrich_links(links, occupations, codebook))``, computed cheaper.
 
@@ -348,10 +358,11 @@ def kpi_cells_from_links(
     count and pay sums and counts.  Only those rows meet the dictionaries, so
     the fan-out multiplies a few pre-aggregated rows instead of every link;
     sums over the fanned rows equal sums over fanned links, and the cohort mean
-    is finished exactly from (sum, count), equal to ``avg``.
+    is finished exactly from (sum, count), equal to ``avg``.  ``reduced`` links
+    are such rows already.
     """
     return kpis_from_links(links, occupations, codebook, CELL_DIMENSIONS, period=period,
-                           cohort_code=cohort_code, keep_empty=keep_empty)
+                           cohort_code=cohort_code, keep_empty=keep_empty, reduced=reduced)
 
 
 def order_cells(cells: DataFrame, dims: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ query's year filter prunes every other year's files.
 
 For the all-years KPI table, :func:`incremental_refresh` recomputes only the
 years touched by new links or by dictionary entries whose codes those years
-use, and replaces exactly those year partitions.
+use, and replaces exactly those year partitions.  Counts and pay sums of each
+delivery's links are stored by code, so links of earlier deliveries aren't read
+again.
 """
 
 from __future__ import annotations
@@ -92,13 +94,21 @@ def publish_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOINED_CODES = ["cbo_2002", "tipo_deficiencia", "grau_instrucao_apos_2005"]
-CODE_YEARS = "merged_code_years"
+CODE_SUMS = "merged_code_sums"
 MERGE_LOG = "merge_log"
+#: Step of deliveries whose stored sums are in the cells.  Those merged without sums have another, so they get theirs.
+MERGED = "somada"
 
 
-def code_years(links: DataFrame) -> DataFrame:
+def code_sums(links: DataFrame) -> DataFrame:
+    """Counts and pay sums of stored links by year, state, joined codes and cohort."""
+    per_code = emp.code_level(links, period=None, extra_keys={emp.YEAR_PARTITION: F.col(emp.YEAR_PARTITION)})
+    return per_code.drop("__s_salario_medio_sm", "__k_salario_medio_sm")
+
+
+def code_years(sums: DataFrame) -> DataFrame:
     """Distinct (column, code, year) of the codes links use in the three dictionary joins."""
-    used = links.unpivot([emp.YEAR_PARTITION], JOINED_CODES, "coluna", "chave")
+    used = sums.unpivot([emp.YEAR_PARTITION], JOINED_CODES, "coluna", "chave")
     return used.where(F.col("chave").isNotNull()).select("coluna", "chave", emp.YEAR_PARTITION).distinct()
 
 
@@ -111,15 +121,15 @@ def changed_keys(new_occupations: DataFrame, new_codebook: DataFrame) -> DataFra
     return occ.unionByName(cb).distinct()
 
 
-def affected_years(usage: DataFrame, deliveries: list[str], new_occupations: DataFrame, new_codebook: DataFrame) -> DataFrame:
+def affected_years(sums: DataFrame, deliveries: list[str], new_occupations: DataFrame, new_codebook: DataFrame) -> DataFrame:
     """Years of the links in ``deliveries``, and years using codes that new dictionary entries can relabel.
 
-    ``usage`` has the codes each delivery's links use by year, so its size is bounded by codes, years
-    and deliveries, not by the links.
+    ``sums`` has one row for each delivery, year and combination of codes, so its size is bounded by
+    these, not by the links.
     """
     keys = changed_keys(new_occupations, new_codebook)
-    relabelled = usage.join(keys, ["coluna", "chave"], "left_semi").select(emp.YEAR_PARTITION)
-    return usage.where(F.col("entrega").isin(deliveries)).select(emp.YEAR_PARTITION).unionByName(relabelled).distinct()
+    relabelled = code_years(sums).join(keys, ["coluna", "chave"], "left_semi").select(emp.YEAR_PARTITION)
+    return sums.where(F.col("entrega").isin(deliveries)).select(emp.YEAR_PARTITION).unionByName(relabelled).distinct()
 
 
 def incremental_refresh(
@@ -128,10 +138,10 @@ def incremental_refresh(
     """Store a delivery and bring the all-years KPI cells up to date.
 
     The delivery replaces what was stored under its name, so a retry doubles nothing.  Only years
-    whose links or labels can have changed are recomputed, in full and from their raw partitions
-    alone; every other year's cells stay untouched.  A log tells which deliveries have reached the
-    cells, so the next call also makes up for one that was stopped.  After each call the cells equal
-    a full recompute.  The raw tables are apart from those of :func:`refresh`.
+    whose links or labels can have changed are recomputed, in full from the stored sums of all
+    deliveries; every other year's cells stay untouched.  A log tells which deliveries have reached
+    the cells by their sums, so the next call also makes up for one that was stopped.  After each
+    call the cells equal a full recompute.  The raw tables are apart from those of :func:`refresh`.
     """
     log = lake.create("bronze", MERGE_LOG, StructType([StructField("entrega", StringType()), StructField("etapa", StringType())]),
                       comment="Deliveries received, and deliveries whose links are in the KPI cells.")
@@ -141,7 +151,9 @@ def incremental_refresh(
 
     note([delivery], "recebida")
     steps = lake.read("bronze", MERGE_LOG)
-    unfinished = steps.groupBy("entrega").agg(F.bool_or(F.col("etapa") == "publicada").alias("pronta")).where("NOT pronta")
+    # A delivery received again after it was merged is unfinished too.
+    merged, received = (F.count_if(F.col("etapa") == step) for step in (MERGED, "recebida"))
+    unfinished = steps.groupBy("entrega").agg((merged < received).alias("falta")).where("falta")
     pending = sorted({delivery, *(r["entrega"] for r in unfinished.collect())})
 
     new_links = new_links.select(*emp.LINK_COLUMNS, emp.year_partition().alias(emp.YEAR_PARTITION))
@@ -150,18 +162,18 @@ def incremental_refresh(
         lake.replace_part(df.select(*columns, *parts), "bronze", f"merged_{name}", ("entrega", delivery), comment=comment, partition_by=parts)
     links, occupations, codebook = (lake.read("bronze", f"merged_{name}") for name in RAW_TABLES)
     for one in pending:
-        lake.replace_part(code_years(links.where(F.col("entrega") == one)), "bronze", CODE_YEARS, ("entrega", one),
-                          comment="Distinct (column, code, year) of the codes stored links use in dictionary joins.")
+        lake.replace_part(code_sums(links.where(F.col("entrega") == one)), "bronze", CODE_SUMS, ("entrega", one),
+                          comment="Counts and pay sums of stored links by the codes that decide their KPI cells.")
+    sums = lake.read("bronze", CODE_SUMS)
 
     new = F.col("entrega").isin(pending)
-    affected = affected_years(lake.read("bronze", CODE_YEARS), pending, occupations.where(new), codebook.where(new))
-    # At most one for each four-digit year; on the driver they let the scan below prune partitions.
-    years = [r[0] for r in affected.collect()]
-    touched = links.where(F.col(emp.YEAR_PARTITION).isin(years))
-    cells = emp.kpi_cells_from_links(touched, occupations, codebook, period=None)
+    affected = affected_years(sums, pending, occupations.where(new), codebook.where(new))
+    years = [r[0] for r in affected.collect()]  # at most one for each four-digit year
+    touched = sums.where(F.col(emp.YEAR_PARTITION).isin(years)).drop("entrega", emp.YEAR_PARTITION)
+    cells = emp.kpi_cells_from_links(touched, occupations, codebook, period=None, reduced=True)
     lake.publish(cells.withColumn(emp.YEAR_PARTITION, emp.year_partition()), "gold", CELLS_BY_YEAR, comment=CELLS_COMMENT,
                  partition_by=[emp.YEAR_PARTITION], only_partitions_present=True)
-    note(pending, "publicada")
+    note(pending, MERGED)
     return lake.read("gold", CELLS_BY_YEAR).select(*cells.columns)
 
 

@@ -182,6 +182,20 @@ def test_incremental_refresh_equals_full_recompute(spark, lake):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
+def test_incremental_refresh_reads_only_the_links_of_its_delivery(spark, lake):
+    occ, cb = (spark.createDataFrame([], x).drop("entrega") for x in (OCC_SCHEMA, CB_SCHEMA))
+    first, second = (spark.createDataFrame([link("2024", "SP", "1", "4", "1", pay, "f1", 1)], LINK_SCHEMA) for pay in ("10", "30"))
+    pipeline.incremental_refresh(lake, "first", first, occ, cb)
+    stored = os.path.join(lake.path("bronze", "merged_links").replace("file:", ""), "entrega=first", "particao_ano=2024")
+    for name in os.listdir(stored):
+        if name.endswith(".parquet"):  # the test's own file, made unreadable on purpose
+            with open(os.path.join(stored, name), "wb") as file:
+                file.write(b"unreadable")
+    out = pipeline.incremental_refresh(lake, "second", second, occ, cb)
+    full = emp.kpi_cells(emp.enrich_links(first.unionByName(second), occ, cb), period=None)
+    assert out.collect() == full.collect()
+
+
 def test_incremental_refresh_makes_up_for_a_stopped_one(spark, lake, monkeypatch):
     links = spark.createDataFrame([link(y, "SP", "1", "4", "1", "10", "f1", 1) for y in ("2023", "", None, " 2024")], LINK_SCHEMA)
     occ, cb = (spark.createDataFrame([], x).drop("entrega") for x in (OCC_SCHEMA, CB_SCHEMA))
@@ -193,6 +207,18 @@ def test_incremental_refresh_makes_up_for_a_stopped_one(spark, lake, monkeypatch
     assert {r.ano: r.total_vinculos_pcd_tea for r in out} == {"2023": 1, "": 1, None: 1, " 2024": 1}
 
 
+def test_incremental_refresh_makes_up_for_a_stopped_retry(spark, lake, monkeypatch):
+    links = spark.createDataFrame([link("2024", "SP", "1", "4", "1", "10", "f1", 1)], LINK_SCHEMA)
+    occ, cb = (spark.createDataFrame([], x).drop("entrega") for x in (OCC_SCHEMA, CB_SCHEMA))
+    pipeline.incremental_refresh(lake, "first", links, occ, cb)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "code_sums", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.incremental_refresh(lake, "first", links.unionByName(links), occ, cb)
+    out = pipeline.incremental_refresh(lake, "second", links.limit(0), occ, cb).collect()
+    assert [r.total_vinculos_pcd_tea for r in out] == [2]
+
+
 def test_ingest_fails_on_a_later_file_without_a_column(spark, lake, tmp_path):
     folder = str(tmp_path / "later")
     rows = [link("2024", "SP", "1", "4", "1", "10", "f1", 1)]
